@@ -61,7 +61,8 @@ def haversine_km(lat1: str | Column, lon1: str | Column,
     phi2 = F.radians(col_of(lat2))
     dphi = phi2 - phi1
     dlam = F.radians(col_of(lon2)) - F.radians(col_of(lon1))
-    h = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlam / 2), 2)
+    h = (F.sin(dphi / 2) * F.sin(dphi / 2)
+         + F.cos(phi1) * F.cos(phi2) * F.sin(dlam / 2) * F.sin(dlam / 2))
     # least() would turn a NULL term into 1, so cap with an explicit test.
     capped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(capped))

@@ -12,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.operators import census, climate, enrich, geo, quality, stats
+from stationkit.operators import census, climate, enrich, geo, quality, revisions, stats
 from stationkit.sources.daily import read_readings, to_readings, write_readings
-from stationkit.sources.export import new_output_dir, read_export, rows_per_file, write_csv
+from stationkit.sources.export import (
+    new_output_dir,
+    read_export,
+    rows_per_file,
+    shared_dir,
+    write_csv,
+)
 from stationkit.sources.tables import Archive
 
 ACTIVE_YEAR = 2017
@@ -25,6 +31,7 @@ COUNTRY_YEAR_SCHEMA = "year int, country_name string, country_code string, avg_p
 
 
 def _archive(spark: SparkSession, data_dir: str) -> Archive:
+    shared_dir(spark)  # checkpoints and stored tables go to the shared folder
     return Archive(spark, data_dir)
 
 
@@ -406,3 +413,19 @@ def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_dir(spark, "country_temperatures")
     write_csv(_temps(spark, data_dir), path)
     return rows_per_file(spark, path)
+
+
+# --- revisions -----------------------------------------------------------------------------
+
+def upserted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the year files one by one, in file order, into a current-readings table.
+
+    Each merge rewrites only the date-year partitions its file touches. The
+    list of file names is bounded by the number of years in the archive.
+    """
+    a = _archive(spark, data_dir)
+    table = new_output_dir(spark, "current_readings")
+    names = [r[0] for r in a.daily.select("file_name").distinct().orderBy("file_name").collect()]
+    for name in names:
+        revisions.merge_into_table(spark, table, a.daily.where(F.col("file_name") == name))
+    return to_readings(revisions.read_current(spark, table))

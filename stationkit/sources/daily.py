@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,19 +75,41 @@ def read_daily_csv(spark: SparkSession, path: str,
     """Scan the raw archive folder ``path`` with the declared schema.
 
     ``file_name`` is the year file each row came from. With ``years`` only
-    those year files are listed for reading (a filter on the file path that
-    Spark applies while listing, so other files are never opened). Never
-    infers a schema.
+    those year files are listed and opened (a brace glob of their names);
+    a year with no file simply adds no rows. Never infers a schema.
     """
-    df = (spark.read.schema(DAILY_CSV_SCHEMA)
+    reader = (spark.read.schema(DAILY_CSV_SCHEMA)
+              .option("header", False)
+              .option("recursiveFileLookup", True))
+    wanted = _years_list(years)
+    target = path
+    if wanted is not None:
+        names = ",".join(year_file_name(y) for y in wanted)
+        target = f"{path.rstrip('/')}/{{{names}}}"
+    try:
+        df = reader.csv(target)
+    except AnalysisException as err:
+        if wanted is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        df = spark.createDataFrame([], DAILY_CSV_SCHEMA)
+        return df.withColumn("file_name", F.lit(None).cast("string"))
+    return df.withColumn("file_name", _file_name_from_path(F.col("_metadata.file_path")))
+
+
+def daily_file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """The raw archive folder as a stream of arriving year files.
+
+    Files are taken oldest first, ``files_per_trigger`` per micro-batch, and
+    every file is read exactly once per checkpoint.
+    """
+    if files_per_trigger < 1:
+        raise ValueError("files_per_trigger must be at least 1")
+    df = (spark.readStream.schema(DAILY_CSV_SCHEMA)
           .option("header", False)
           .option("recursiveFileLookup", True)
+          .option("maxFilesPerTrigger", files_per_trigger)
           .csv(path))
-    df = df.withColumn("file_name", _file_name_from_path(F.col("_metadata.file_path")))
-    wanted = _years_list(years)
-    if wanted is not None:
-        df = df.where(F.col("file_name").isin([year_file_name(y) for y in wanted]))
-    return df
+    return df.withColumn("file_name", _file_name_from_path(F.col("_metadata.file_path")))
 
 
 def select_file_years(daily: DataFrame, years: Iterable[int] | None = None,
@@ -133,14 +156,14 @@ def to_readings(daily: DataFrame) -> DataFrame:
 def write_readings(readings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store readings as Parquet partitioned by file year.
 
-    Rows are clustered by file year before the write so each task writes few
-    partition folders; a later read of some years touches only their folders.
+    There is no shuffle: each task sorts its own rows by file year and writes
+    them to the year folders it holds. Input read from year files is already
+    clustered by year, so a task touches few folders, and no year is ever
+    funnelled into a single task. A later read of some years lists and
+    opens only their folders.
     """
     out = readings.withColumn(FILE_YEAR, file_year_of("file_name"))
-    (out.repartition(F.col(FILE_YEAR))
-        .write.mode(mode)
-        .partitionBy(FILE_YEAR)
-        .parquet(path))
+    out.write.mode(mode).partitionBy(FILE_YEAR).parquet(path)
 
 
 def read_readings(spark: SparkSession, path: str, years: Iterable[int] | None = None,

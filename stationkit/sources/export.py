@@ -9,6 +9,7 @@ only the final write is a single task.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -20,24 +21,23 @@ WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables.
+    """The shared folder for intermediate tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
     Jobs write their intermediate and exported tables below it, so they live
-    on storage every executor can reach.
+    on storage every executor can reach. Only a local-mode session with no
+    setting gets a fresh temporary folder of its own; a cluster session
+    without the setting is an error.
     """
-    conf = spark.sparkContext.getConf()
-    found = conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        try:
-            found = spark.conf.get("spark.checkpoint.dir", None)
-        except Exception:
-            found = None
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder on shared storage")
+        found = tempfile.mkdtemp(prefix="stationkit-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return str(found).rstrip("/")
 
 
