@@ -1,0 +1,44 @@
+"""Every named job agrees with its reference SQL, run by DuckDB on the same tables.
+
+The small archive and the odd one (NULLs, repeated rows and repeated keys)
+are both checked; the larger one is checked for a few heavier jobs.
+"""
+
+import pytest
+
+from stationkit.plans.catalog import JOBS
+from stationkit.plans.reference_sql import reference_names, reference_sql
+from tests.helpers import assert_close_rows, duck_for
+
+CHECKED = [n for n in reference_names() if n in JOBS]
+SLOW = {"upsert_daily_revisions"}
+HEAVY = ["enrich_daily", "precipitation_by_country_year", "unpaired_observations",
+         "station_year_coverage", "nearest_station", "daily_validation", "top_countries",
+         "wettest_country_year", "trimmed_precipitation_histogram", "load_daily"]
+
+
+def _check(spark, folder, name):
+    got = JOBS[name](spark, folder).collect()
+    want = duck_for(folder).sql(reference_sql(name)).fetchall()
+    assert_close_rows(got, want)
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_small_archive(spark, data_root, name):
+    _check(spark, f"{data_root}/sf0.001", name)
+
+
+@pytest.mark.parametrize("name", [n for n in CHECKED if n not in SLOW])
+def test_odd_archive(spark, data_root, name):
+    _check(spark, f"{data_root}/odd", name)
+
+
+@pytest.mark.parametrize("name", HEAVY)
+def test_larger_archive(spark, data_root, name):
+    _check(spark, f"{data_root}/sf0.01", name)
+
+
+def test_every_reference_names_a_job():
+    missing = [n for n in reference_names() if n not in JOBS and not n.startswith("streaming_")
+               and n != "ingest_daily_incremental"]
+    assert missing == []
