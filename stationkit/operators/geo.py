@@ -62,12 +62,12 @@ def _cells(x, y, z, size: float):
     return [F.floor(c / F.lit(size)).cast("long") for c in (x, y, z)]
 
 
-def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -16,
-                    growth: int = 4) -> DataFrame:
+def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -13,
+                    growth: int = 8) -> DataFrame:
     """For every station, the nearest other station of its country.
 
     Exact. Points go on the unit sphere and into cubic grid cells, starting
-    at ``base_cell`` (about 100 m) and growing by ``growth`` per round. In a
+    at ``base_cell`` (about 800 m) and growing by ``growth`` per round. In a
     round each unresolved location is compared only with the locations of
     its own and the 26 surrounding cells. Any location outside them is more
     than one cell width away (as a chord), so a best candidate within one
@@ -94,8 +94,8 @@ def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -16,
     locs = (first.join(second, where, "left")
             .select(*where, "id_a", "id_b", x.alias("x"), y.alias("y"), z.alias("z"))
             .checkpoint(eager=True))
-    queries = pts.select("station_id", *where, x.alias("x"), y.alias("y"), z.alias("z"))
-    pending = queries.checkpoint(eager=True)
+    location = ["station_id", *where, "x", "y", "z"]
+    pending = pts.select("station_id", *where, x.alias("x"), y.alias("y"), z.alias("z"))
 
     offsets = F.sequence(F.lit(-1), F.lit(1))
     found = []
@@ -111,8 +111,9 @@ def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -16,
                  .withColumn("cy", F.explode(F.transform(offsets, lambda d: cy + d)))
                  .withColumn("cz", F.explode(F.transform(offsets, lambda d: cz + d))))
         other = F.when(F.col("id_a") != F.col("station_id"), F.col("id_a")).otherwise(F.col("id_b"))
-        chord = F.sqrt(F.pow(F.col("x") - F.col("c_x"), 2) + F.pow(F.col("y") - F.col("c_y"), 2)
-                       + F.pow(F.col("z") - F.col("c_z"), 2))
+        chord = F.sqrt((F.col("x") - F.col("c_x")) * (F.col("x") - F.col("c_x"))
+                       + (F.col("y") - F.col("c_y")) * (F.col("y") - F.col("c_y"))
+                       + (F.col("z") - F.col("c_z")) * (F.col("z") - F.col("c_z")))
         best = (probe.join(cand, ["country", "cx", "cy", "cz"])
                 .select("station_id", "lat", "lon", other.alias("nearest_id"),
                         haversine_km("lat", "lon", "c_lat", "c_lon").alias("distance"),
@@ -120,16 +121,17 @@ def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -16,
                 .where(F.col("nearest_id").isNotNull())
                 .groupBy("station_id", "lat", "lon")
                 .agg(F.min(F.struct("distance", "nearest_id")).alias("best"),
-                     F.min("chord").alias("chord"))
-                .checkpoint(eager=True))
-        done = best if last_round else best.where(F.col("chord") <= F.lit(size))
-        found.append(done.select("station_id", F.col("best.distance").alias("distance"),
-                                 F.col("best.nearest_id").alias("nearest_id")))
+                     F.min("chord").alias("chord")))
+        # Every pending location, with its best candidate of this round if any.
+        rnd = pending.join(best, ["station_id", "lat", "lon"], "left").checkpoint(eager=True)
+        resolved = F.col("best").isNotNull() & (F.lit(last_round) | (F.col("chord") <= F.lit(size)))
+        resolved = F.coalesce(resolved, F.lit(False))
+        found.append(rnd.where(resolved).select(
+            "station_id", F.col("best.distance").alias("distance"),
+            F.col("best.nearest_id").alias("nearest_id")))
         if last_round:
             break
-        pending = (pending.join(done.select("station_id", "lat", "lon"),
-                                ["station_id", "lat", "lon"], "left_anti")
-                   .checkpoint(eager=True))
+        pending = rnd.where(~resolved).select(*location)
         if pending.isEmpty():
             break
         size = min(size * growth, 2.0)

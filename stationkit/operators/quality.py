@@ -104,6 +104,20 @@ def validation_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
+def reason_counts(checked: DataFrame) -> DataFrame:
+    """Per file, from rows that carry only ``file_name`` and their ``reasons``."""
+    def n_with(reason):
+        return F.count(F.when(F.array_contains("reasons", reason), F.lit(1)))
+
+    return checked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        n_with("unknown_station").alias("n_unknown_station"),
+        n_with("bad_date").alias("n_bad_date"),
+        n_with("null_value").alias("n_null_value"),
+        F.count(F.when(F.size("reasons") == 0, F.lit(1))).alias("n_valid"),
+    )
+
+
 def daily_validation(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Problem counts per yearly file over every reading."""
     return validation_counts(flag_readings(daily, stations))
@@ -123,9 +137,9 @@ def observation_count_by_file_year(daily: DataFrame, years: Iterable[int]) -> Da
     wanted = sorted({int(y) for y in years})
     counts = (select_file_years(daily, years=wanted)
               .groupBy("file_name").agg(F.count(F.lit(1)).alias("n_obs")))
-    spark = daily.sparkSession
-    asked = spark.createDataFrame([(y, year_file_name(y)) for y in wanted],
-                                  "year int, file_name string")
+    asked = daily.sparkSession.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(y).cast("int").alias("year"), F.lit(year_file_name(y)).alias("file_name"))
+        for y in wanted])).alias("_y")).select("_y.year", "_y.file_name")
     return (asked.join(counts, "file_name", "left")
             .select("year", F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs")))
 
@@ -240,6 +254,7 @@ __all__ = [
     "observation_count_by_file_year",
     "observation_count_file_range",
     "orphan_observations",
+    "reason_counts",
     "station_coverage_check",
     "station_year_coverage",
     "stations_missing_wmo",

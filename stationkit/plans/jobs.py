@@ -144,14 +144,25 @@ def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every reading, store accepted rows, quarantine the rest, count per file."""
+    """Validate every reading, store accepted rows, quarantine the rest, count per file.
+
+    Accepted rows go to a readings table partitioned by file year and
+    rejected rows, with their reasons, to a quarantine table. The counts
+    are then read from those two stored tables, so the readings are scanned
+    only for the two writes.
+    """
     a = _archive(spark, data_dir)
-    flagged = quality.flag_readings(a.daily, a.stations).checkpoint(eager=True)
+    flagged = quality.flag_readings(a.daily, a.stations)
+    accepted_path = new_output_dir(spark, "accepted_readings")
+    quarantine_path = new_output_dir(spark, "quarantined_readings")
     accepted = flagged.where(F.size("reasons") == 0).select(*a.daily.columns)
-    write_readings(to_readings(accepted), new_output_dir(spark, "accepted_readings"))
+    write_readings(to_readings(accepted), accepted_path)
     (flagged.where(F.size("reasons") > 0).select(*a.daily.columns, "reasons")
-     .write.parquet(new_output_dir(spark, "quarantined_readings")))
-    return quality.validation_counts(flagged)
+     .write.parquet(quarantine_path))
+    stored = (read_readings(spark, accepted_path)
+              .select("file_name", F.array().cast("array<string>").alias("reasons"))
+              .unionByName(spark.read.parquet(quarantine_path).select("file_name", "reasons")))
+    return quality.reason_counts(stored)
 
 
 def counts_2010_2017(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,10 @@ DAILY_CSV_SCHEMA = T.StructType([
     T.StructField("observation_time", T.StringType(), True),
 ])
 
-DAILY_COLUMNS = [f.name for f in DAILY_CSV_SCHEMA.fields] + ["file_name"]
+# The stored daily table: the CSV columns plus the year file each row came from.
+DAILY_SCHEMA = T.StructType(DAILY_CSV_SCHEMA.fields + [T.StructField("file_name", T.StringType(), True)])
+
+DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 
 READING_COLUMNS = [
     "station_id", "date", "year", "element", "element_value", "measurement_flag",

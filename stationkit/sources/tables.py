@@ -74,6 +74,15 @@ class Archive:
 
     @cached_property
     def enriched(self) -> DataFrame:
+        """The enriched station table, materialized once in the shared folder.
+
+        It is the dimension every reading job joins to; storing it once means
+        its size check and the join read the same small copy instead of
+        parsing and aggregating the metadata twice.
+        """
         from stationkit.operators.enrich import enrich_stations
+        from stationkit.sources.export import shared_dir
 
-        return enrich_stations(self.stations, self.countries, self.states, self.inventory)
+        shared_dir(self.spark)
+        built = enrich_stations(self.stations, self.countries, self.states, self.inventory)
+        return built.checkpoint(eager=True)
