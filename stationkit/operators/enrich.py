@@ -48,18 +48,26 @@ def with_geography(stations: DataFrame, countries: DataFrame, states: DataFrame)
                .select(*GEOGRAPHY_COLUMNS))
 
 
-def with_country_states(stations: DataFrame, states: DataFrame, country: str = "US") -> DataFrame:
+def with_country_states(stations: DataFrame, states: DataFrame, country: str = "US",
+                        keep_others: bool = False) -> DataFrame:
     """One country's stations with their state names.
 
     Stations are picked by the id prefix, so the filter reaches the scan.
+    With ``keep_others`` every station is kept and only the country's
+    stations are given a state name; the others get NULL.
     """
     if len(country) != 2:
         raise ValueError("country must be a two-character code")
-    picked = (stations.select(*STATION_COLUMNS)
-              .where(F.col("station_id").startswith(country))
-              .withColumn("country_code", F.lit(country)))
+    in_country = F.col("station_id").startswith(country)
     st = states.select("state_code", "state_name").where(F.col("state_code").isNotNull())
-    return picked.join(st, "state_code", "left").select(*STATION_COLUMNS, "country_code", "state_name")
+    if not keep_others:
+        picked = (stations.select(*STATION_COLUMNS).where(in_country)
+                  .withColumn("country_code", F.lit(country)))
+        return picked.join(st, "state_code", "left").select(*STATION_COLUMNS, "country_code", "state_name")
+    allst = stations.select(*STATION_COLUMNS).withColumn("country_code", country_of("station_id"))
+    cond = (allst["state_code"] == st["state_code"]) & allst["station_id"].startswith(country)
+    return (allst.join(st, cond, "left")
+            .select(*[allst[c] for c in STATION_COLUMNS], allst["country_code"], st["state_name"]))
 
 
 def _station_element_pairs(inventory: DataFrame) -> DataFrame:
@@ -140,13 +148,21 @@ def enrich_stations(stations: DataFrame, countries: DataFrame, states: DataFrame
     )
 
 
-def enrich_daily(readings: DataFrame, enriched: DataFrame) -> DataFrame:
+def enrich_daily(readings: DataFrame, enriched: DataFrame, limit: int | None = None) -> DataFrame:
     """Every reading with all enriched station attributes.
 
     A reading of an unknown station is kept once with NULL attributes. The
     station table is broadcast when its size is proven small, so the
-    readings are joined where they are read, without a shuffle.
+    readings are joined where they are read, without a shuffle. ``limit``
+    keeps a repeatable preview: the first readings in key order, taken as
+    a top-k before the join.
     """
+    if limit is not None:
+        if limit < 0:
+            raise ValueError("limit must not be negative")
+        key = ["station_id", "date", "element", "file_name", "element_value"]
+        rest = [c for c in readings.columns if c not in key]
+        readings = readings.orderBy(*[F.col(c).asc_nulls_first() for c in key + rest]).limit(limit)
     dim = enriched.where(F.col("station_id").isNotNull())
     attrs = [c for c in enriched.columns if c != "station_id"]
     return (readings.join(bounded_broadcast(dim), "station_id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationkit.functions.columns import country_of, haversine_km, unit_vector
@@ -52,9 +52,17 @@ def station_pair_distances(stations: DataFrame, country: str = "NZ", min_km: flo
     return pairs.where(F.col("distance") > F.lit(float(min_km))).select(*PAIR_COLUMNS)
 
 
-def closest_station_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs ranked nearest first (then by the two ids), with a 1-based ``rank``."""
+def closest_station_pairs(pairs: DataFrame, k: int | None = None) -> DataFrame:
+    """Pairs ranked nearest first (then by the two ids), with a 1-based ``rank``.
+
+    With ``k`` only the ``k`` nearest pairs are kept, as a top-k.
+    """
     order = [F.asc_nulls_last("distance"), F.asc("station_id1"), F.asc("station_id2")]
+    if k is not None:
+        if k < 0:
+            raise ValueError("k must not be negative")
+        top = pairs.orderBy(*order).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return global_row_number(pairs, order, "rank").select(*PAIR_COLUMNS, "rank")
 
 

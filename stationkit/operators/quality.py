@@ -229,6 +229,34 @@ def station_year_coverage(readings: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_obs")))
 
 
+def inventory_mismatch(inventory: DataFrame, readings: DataFrame) -> DataFrame:
+    """Station-element pairs that the inventory and the readings disagree on.
+
+    ``source`` is ``inventory_only`` for a listed pair with no reading and
+    ``readings_only`` for readings of a pair the inventory does not list;
+    ``n_obs`` counts the pair's readings. Readings are reduced per pair with
+    partial aggregation before the join, so only one row per pair moves.
+    """
+    listed = (inventory.where(F.col("station_id").isNotNull() & F.col("element").isNotNull())
+              .select("station_id", "element").distinct()
+              .withColumn("_listed", F.lit(True)))
+    seen = (readings.groupBy("station_id", "element")
+            .agg(F.count(F.lit(1)).alias("n_obs")))
+    both = listed.join(seen, ["station_id", "element"], "full_outer")
+    source = F.when(F.col("n_obs").isNull(), F.lit("inventory_only")).otherwise(F.lit("readings_only"))
+    return (both.where(F.col("_listed").isNull() | F.col("n_obs").isNull())
+            .select("station_id", "element", source.alias("source"),
+                    F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs")))
+
+
+def flagged_reading_share(daily: DataFrame) -> DataFrame:
+    """Per year file and element: readings, readings with a quality flag, and their share."""
+    flagged = F.count(F.when(F.col("quality_flag").isNotNull(), F.lit(1)))
+    return (daily.groupBy("file_name", "element")
+            .agg(F.count(F.lit(1)).alias("n_obs"), flagged.alias("n_flagged"))
+            .withColumn("flagged_share", F.col("n_flagged") / F.col("n_obs")))
+
+
 def approx_reporting_stations(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct stations reporting per year (HyperLogLog++ sketch).
 
@@ -248,6 +276,8 @@ __all__ = [
     "daily_sample",
     "daily_validation",
     "flag_readings",
+    "flagged_reading_share",
+    "inventory_mismatch",
     "inventory_from_daily",
     "network_stations",
     "observation_count",

@@ -43,6 +43,8 @@ JOBS: dict[str, Job] = {
     "inventory_from_daily": jobs.inventory_rebuilt,
     "station_year_coverage": jobs.year_coverage,
     "approx_reporting_stations": jobs.reporting_stations,
+    "inventory_mismatch": jobs.inventory_disagreements,
+    "flagged_reading_share": jobs.quality_flag_share,
     "active_stations_boundary": jobs.active_boundary,
     "active_stations_span": jobs.active_span,
     "network_station_counts": jobs.network_counts,

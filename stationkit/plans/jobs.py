@@ -206,6 +206,15 @@ def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.station_year_coverage(_archive(spark, data_dir).readings)
 
 
+def inventory_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = _archive(spark, data_dir)
+    return quality.inventory_mismatch(a.inventory, a.readings)
+
+
+def quality_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flagged_reading_share(_archive(spark, data_dir).daily)
+
+
 def reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_reporting_stations(_archive(spark, data_dir).readings)
 

@@ -105,3 +105,11 @@ def test_territories_by_name(spark):
                                       "country_code string, country_name string")
     e = enrich.enrich_stations(st, countries, states, inv)
     assert [r.station_id for r in census.territory_stations(e).collect()] == ["CAZ00000002"]
+
+
+def test_country_states_can_keep_other_countries(spark):
+    st, _, states, _ = fixtures(spark)
+    out = {r.station_id: r.state_name
+           for r in enrich.with_country_states(st, states, "US", keep_others=True).collect()}
+    assert out == {"USZ00000001": "Alpha", "CAZ00000002": None, "XXZ00000003": None,
+                   "NZZ00000004": None}

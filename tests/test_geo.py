@@ -104,3 +104,11 @@ def test_global_row_number_over_many_partitions(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
     out = global_row_number(df, [F.col("k")], "pos").collect()
     assert sorted((r.pos, r.k) for r in out) == [(i + 1, i) for i in range(5000)]
+
+
+def test_closest_pairs_top_k(spark):
+    st = stations(spark, random_points(30, 4))
+    pairs = geo.station_pair_distances(st, "NZ", 1.0)
+    full = geo.closest_station_pairs(pairs).where("rank <= 5").collect()
+    top = geo.closest_station_pairs(pairs, k=5).collect()
+    assert sorted(tuple(r) for r in top) == sorted(tuple(r) for r in full)

@@ -81,3 +81,20 @@ def test_sample_is_ordered_top_rows(spark):
         ("A", "20000101", 1.0), ("A", "20000102", None), ("A", "20000102", 2.0)]
     plan = quality.daily_sample(readings(spark, rows), 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_inventory_mismatch(spark):
+    inv = spark.createDataFrame([("A", "PRCP"), ("A", "TMAX"), ("A", None)],
+                                "station_id string, element string")
+    df = readings(spark, [("A", "20000101", "PRCP", 1.0, "2000.csv.gz"),
+                          ("A", "20000101", "SNOW", 1.0, "2000.csv.gz"),
+                          ("A", "20000102", "SNOW", None, "2000.csv.gz")])
+    got = sorted(tuple(r) for r in quality.inventory_mismatch(inv, df).collect())
+    assert got == [("A", "SNOW", "readings_only", 2), ("A", "TMAX", "inventory_only", 0)]
+
+
+def test_flagged_share(spark):
+    rows = [("A", "20000101", "PRCP", 1.0, None, "X", "S", None, "2000.csv.gz"),
+            ("A", "20000102", "PRCP", 1.0, None, None, "S", None, "2000.csv.gz")]
+    out = quality.flagged_reading_share(spark.createDataFrame(rows, SCHEMA)).first()
+    assert (out.n_obs, out.n_flagged, out.flagged_share) == (2, 1, 0.5)
