@@ -6,11 +6,15 @@ whatever its latest file says. :func:`latest_revisions` states that rule
 as a pure function; it does not depend on the order files arrive in, and
 applying it again to its own output changes nothing, so merging a file
 twice is harmless. :func:`merge_into_table` applies it incrementally to a
-stored table, rewriting only the date-year partitions a new file touches.
+stored table, writing new versions of only the date-year partitions a new
+file touches.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from stationkit.sources.daily import DAILY_COLUMNS, file_year_of
 
 KEY = ["station_id", "date", "element"]
 DATE_YEAR = "date_year"
+VERSION = "version"
 
 
 def latest_revisions(daily: DataFrame) -> DataFrame:
@@ -40,32 +45,47 @@ def _date_year(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE_YEAR, F.substring("date", 1, 4))
 
 
+def _latest_versions(stored: DataFrame) -> DataFrame:
+    # One row per date year: its newest version. Only partition columns are
+    # read, so this touches file footers, not data.
+    return stored.groupBy(DATE_YEAR).agg(F.max(VERSION).alias(VERSION))
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-readings table in the daily column layout.
+
+    Each date year is read from its newest version only; older versions are
+    skipped by partition pruning at run time.
+    """
+    stored = spark.read.parquet(table_path)
+    newest = F.broadcast(_latest_versions(stored))
+    return stored.join(newest, [DATE_YEAR, VERSION], "left_semi").select(*DAILY_COLUMNS)
+
+
 def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
     """Merge newly arrived daily rows into the current-readings table at ``table_path``.
 
-    The table holds the daily columns partitioned by date year. Only the
-    partitions the new rows touch are read, merged with them and rewritten;
-    the merged rows are checkpointed first, so the table is never read
-    while it is being overwritten.
+    The table holds the daily columns partitioned by date year and version.
+    A merge reads the newest version of only the date years the new rows
+    touch, applies :func:`latest_revisions`, and appends the result as a new
+    version of those years. Nothing is overwritten or deleted, so a failed
+    merge leaves the previous versions current, and readers never see a
+    half-written year. Older versions can be removed by the table's owner.
     """
-    new = _date_year(incoming.select(*DAILY_COLUMNS))
-    years = [r[0] for r in new.select(DATE_YEAR).distinct().collect()]
-    if not years:
-        return
+    new = incoming.select(*DAILY_COLUMNS)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     try:
-        current = spark.read.parquet(table_path).where(F.col(DATE_YEAR).isin(years))
-        combined = current.select(*DAILY_COLUMNS).unionByName(incoming.select(*DAILY_COLUMNS))
+        stored = spark.read.parquet(table_path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        combined = incoming.select(*DAILY_COLUMNS)
-    merged = _date_year(latest_revisions(combined)).checkpoint(eager=True)
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DATE_YEAR)
-     .parquet(table_path))
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-readings table in the daily column layout."""
-    return spark.read.parquet(table_path).select(*DAILY_COLUMNS)
+        stored = None
+    if stored is None:
+        combined = new
+    else:
+        touched = _date_year(new).select(DATE_YEAR).distinct()
+        newest = _latest_versions(stored).join(touched, DATE_YEAR, "left_semi")
+        current = stored.join(F.broadcast(newest), [DATE_YEAR, VERSION], "left_semi")
+        combined = current.select(*DAILY_COLUMNS).unionByName(new)
+    merged = _date_year(latest_revisions(combined)).withColumn(VERSION, F.lit(version))
+    merged.write.mode("append").partitionBy(DATE_YEAR, VERSION).parquet(table_path)

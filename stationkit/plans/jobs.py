@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationkit.functions.columns import parse_day
 from stationkit.operators import census, climate, enrich, geo, quality, revisions, stats
-from stationkit.sources.daily import read_readings, to_readings, write_readings
+from stationkit.sources.daily import file_year_of, read_readings, to_readings, write_readings
 from stationkit.sources.export import (
     new_output_dir,
     read_export,
@@ -144,25 +145,26 @@ def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every reading, store accepted rows, quarantine the rest, count per file.
+    """Validate every reading, store accepted and quarantined rows, count per file.
 
-    Accepted rows go to a readings table partitioned by file year and
-    rejected rows, with their reasons, to a quarantine table. The counts
-    are then read from those two stored tables, so the readings are scanned
-    only for the two writes.
+    One pass: the checked readings are written once, partitioned by status
+    and file year, so ``status=accepted`` is the readings table (read it
+    with :func:`read_readings`) and ``status=rejected`` the quarantine, each
+    row with its reasons and its date text. The counts then read back only
+    the file name and the reasons.
     """
     a = _archive(spark, data_dir)
+    path = new_output_dir(spark, "validated_readings")
     flagged = quality.flag_readings(a.daily, a.stations)
-    accepted_path = new_output_dir(spark, "accepted_readings")
-    quarantine_path = new_output_dir(spark, "quarantined_readings")
-    accepted = flagged.where(F.size("reasons") == 0).select(*a.daily.columns)
-    write_readings(to_readings(accepted), accepted_path)
-    (flagged.where(F.size("reasons") > 0).select(*a.daily.columns, "reasons")
-     .write.parquet(quarantine_path))
-    stored = (read_readings(spark, accepted_path)
-              .select("file_name", F.array().cast("array<string>").alias("reasons"))
-              .unionByName(spark.read.parquet(quarantine_path).select("file_name", "reasons")))
-    return quality.reason_counts(stored)
+    status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
+    day = parse_day("date")
+    rows = flagged.select(
+        "station_id", day.alias("date"), F.year(day).alias("year"), "element", "element_value",
+        "measurement_flag", "quality_flag", "source_flag", "observation_time", "file_name",
+        F.col("date").alias("date_text"), "reasons", status.alias("status"),
+        file_year_of("file_name").alias("file_year"))
+    rows.write.partitionBy("status", "file_year").parquet(path)
+    return quality.reason_counts(spark.read.parquet(path).select("file_name", "reasons"))
 
 
 def counts_2010_2017(spark: SparkSession, data_dir: str) -> DataFrame:

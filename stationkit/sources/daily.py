@@ -165,6 +165,8 @@ def write_readings(readings: DataFrame, path: str, mode: str = "errorifexists")
     funnelled into a single task. A later read of some years lists and
     opens only their folders.
     """
+    if mode not in ("errorifexists", "error", "append"):
+        raise ValueError("mode must be errorifexists or append; stored readings are never replaced")
     out = readings.withColumn(FILE_YEAR, file_year_of("file_name"))
     out.write.mode(mode).partitionBy(FILE_YEAR).parquet(path)
 

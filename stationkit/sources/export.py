@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
+# Exports never replace existing files.
+WRITE_MODES = ("errorifexists", "error", "append", "ignore")
 
 
 def shared_dir(spark: SparkSession) -> str:

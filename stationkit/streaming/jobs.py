@@ -7,10 +7,10 @@ checkpoint folder, and stops once every file present has been processed
 from the checkpoint: no file is read twice and none is skipped.
 
 Aggregating jobs emit, per micro-batch, only the groups that changed
-(``update`` mode) and write them to a change-log table under a folder per
-batch id. Writing a batch replaces that batch's folder, so a batch
-replayed after a failure is written once. The current result is each
-key's row from the latest batch, see :func:`latest_state`.
+(``update`` mode) and append them to a change-log table under a folder per
+batch id. A batch replayed after a failure appends the same rows again,
+which is harmless: the current result is each key's row from the latest
+batch, see :func:`latest_state`, and copies of a row agree.
 
 At scale, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so per-key state lives off the JVM heap.
@@ -41,7 +41,7 @@ def _run_available(query_builder, checkpoint: str) -> None:
 def run_change_log(changes: DataFrame, table_path: str, checkpoint: str) -> None:
     """Run an aggregating stream, logging each batch's changed groups."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
+        batch.write.mode("append").parquet(f"{table_path}/{BATCH}={batch_id}")
 
     _run_available(changes.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
