@@ -33,8 +33,16 @@ def latest_revisions(daily: DataFrame) -> DataFrame:
     with partial (map-side) aggregation, and the join back is a sort-merge
     join whose skewed partitions adaptive execution can split, so a station
     with a third of all rows is never handled by one task.
+
+    Values pass through unchanged: grouping treats -0.0 and 0.0 as one
+    value, and the row keeps the value as it was read rather than the
+    normalized grouping key.
     """
-    rows = daily.select(*DAILY_COLUMNS).distinct().withColumn("_fy", file_year_of("file_name"))
+    others = [c for c in DAILY_COLUMNS if c != "element_value"]
+    rows = (daily.groupBy(*others, F.col("element_value").alias("_value"))
+            .agg(F.first("element_value").alias("element_value"))
+            .select(*DAILY_COLUMNS)
+            .withColumn("_fy", file_year_of("file_name")))
     latest = rows.groupBy(*KEY).agg(F.max("_fy").alias("_fy"))
     return rows.join(latest, KEY + ["_fy"], "left_semi").select(*DAILY_COLUMNS)
 

@@ -18,6 +18,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, float) and v == 0.0:
+        return ("zero", math.copysign(1.0, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -48,5 +50,7 @@ def assert_close_rows(got, want, rel: float = 1e-9) -> None:
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (a, b)
+                if x == 0.0 and y == 0.0:
+                    assert math.copysign(1.0, x) == math.copysign(1.0, y), ("sign of zero", a, b)
             else:
                 assert x == y, (a, b)

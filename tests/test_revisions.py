@@ -45,3 +45,11 @@ def test_incremental_merge_in_any_order_equals_batch(spark, scratch):
     for name in names:
         merge_into_table(spark, table, df.where(F.col("file_name") == name))
     assert pick(read_current(spark, table)) == EXPECTED
+
+
+def test_values_pass_through_with_their_sign(spark):
+    import math
+    df = spark.createDataFrame(
+        [("A", "20000101", "PRCP", -0.0, None, None, "S", None, "2000.csv.gz")] * 2, SCHEMA)
+    out = latest_revisions(df).collect()
+    assert len(out) == 1 and math.copysign(1.0, out[0].element_value) == -1.0
