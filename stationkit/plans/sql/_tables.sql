@@ -1,4 +1,4 @@
--- Parsed archive tables shared by every reference query: the same slicing,
+-- Parsed archive tables shared by every check query: the same slicing,
 -- trimming, blank-to-NULL and lenient casts the readers apply.
 countries AS (
   SELECT nullif(trim(substr(line, 1, 2)), '') AS country_code,

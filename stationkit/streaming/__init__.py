@@ -1,0 +1,23 @@
+"""Structured Streaming jobs over a folder of arriving year files."""
+
+from stationkit.streaming.jobs import (
+    country_year_precipitation,
+    element_counts,
+    ingest_daily_files,
+    latest_state,
+    run_country_year_precipitation,
+    run_element_counts,
+    run_unpaired_days,
+    unpaired_days,
+)
+
+__all__ = [
+    "country_year_precipitation",
+    "element_counts",
+    "ingest_daily_files",
+    "latest_state",
+    "run_country_year_precipitation",
+    "run_element_counts",
+    "run_unpaired_days",
+    "unpaired_days",
+]

@@ -37,7 +37,7 @@ def assert_same_rows(got, want) -> None:
         only_g = list((g - w).items())[:5]
         only_w = list((w - g).items())[:5]
         raise AssertionError(f"{sum(g.values())} vs {sum(w.values())} rows; "
-                             f"only ours: {only_g}; only reference: {only_w}")
+                             f"only ours: {only_g}; only expected: {only_w}")
 
 
 def assert_close_rows(got, want, rel: float = 1e-9) -> None:

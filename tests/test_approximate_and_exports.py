@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: sketches against exact answers, exports against their source."""
+"""Jobs without check SQL: sketches against exact answers, exports against their source."""
 
 import pytest
 

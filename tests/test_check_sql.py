@@ -1,4 +1,4 @@
-"""Every named job agrees with its reference SQL, run by DuckDB on the same tables.
+"""Every named job agrees with its check SQL, run by DuckDB on the same tables.
 
 The small archive and the odd one (NULLs, repeated rows and repeated keys)
 are both checked; the larger one is checked for a few heavier jobs.
@@ -7,10 +7,10 @@ are both checked; the larger one is checked for a few heavier jobs.
 import pytest
 
 from stationkit.plans.catalog import JOBS
-from stationkit.plans.reference_sql import reference_names, reference_sql
+from stationkit.plans.check_sql import check_sql, checked_names
 from tests.helpers import assert_close_rows, duck_for
 
-CHECKED = [n for n in reference_names() if n in JOBS]
+CHECKED = [n for n in checked_names() if n in JOBS]
 SLOW = {"upsert_daily_revisions"}
 HEAVY = ["enrich_daily", "precipitation_by_country_year", "unpaired_observations",
          "station_year_coverage", "nearest_station", "daily_validation", "top_countries",
@@ -19,7 +19,7 @@ HEAVY = ["enrich_daily", "precipitation_by_country_year", "unpaired_observations
 
 def _check(spark, folder, name):
     got = JOBS[name](spark, folder).collect()
-    want = duck_for(folder).sql(reference_sql(name)).fetchall()
+    want = duck_for(folder).sql(check_sql(name)).fetchall()
     assert_close_rows(got, want)
 
 
@@ -38,7 +38,7 @@ def test_larger_archive(spark, data_root, name):
     _check(spark, f"{data_root}/sf0.01", name)
 
 
-def test_every_reference_names_a_job():
-    missing = [n for n in reference_names() if n not in JOBS and not n.startswith("streaming_")
+def test_every_check_names_a_job():
+    missing = [n for n in checked_names() if n not in JOBS and not n.startswith("streaming_")
                and n != "ingest_daily_incremental"]
     assert missing == []
