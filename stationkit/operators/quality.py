@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationkit.functions.columns import CORE_ELEMENTS, parse_day
 from stationkit.operators.joins import bounded_broadcast
-from stationkit.sources.daily import select_file_years, year_file_name
+from stationkit.sources.daily import file_year_of, select_file_years, year_file_name
 
 
 def table_shapes(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -249,6 +249,38 @@ def inventory_mismatch(inventory: DataFrame, readings: DataFrame) -> DataFrame:
                     F.coalesce("n_obs", F.lit(0)).cast("bigint").alias("n_obs")))
 
 
+def duplicate_station_ids(stations: DataFrame) -> DataFrame:
+    """Station ids on more than one station line, with how many lines and places."""
+    place = F.struct("latitude", "longitude")
+    return (stations.where(F.col("station_id").isNotNull())
+            .groupBy("station_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_distinct(place).alias("n_locations"))
+            .where(F.col("n_lines") > 1))
+
+
+def station_gap_years(readings: DataFrame) -> DataFrame:
+    """Years with no reading between a station's first and last year of readings.
+
+    Readings are reduced to one row per station and year first (partial
+    aggregation), and each station's span is expanded into at most one row
+    per calendar year, so the work is bounded by stations times years.
+    """
+    years = readings.where(F.col("year").isNotNull()).select("station_id", "year").distinct()
+    spans = years.groupBy("station_id").agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
+    every = spans.select("station_id", F.explode(F.sequence("_first", "_last")).alias("year"))
+    return (every.join(years, ["station_id", "year"], "left_anti")
+            .select("station_id", F.col("year").cast("int").alias("gap_year")))
+
+
+def late_reading_share(readings: DataFrame) -> DataFrame:
+    """Per year file: readings, readings dated in an earlier year, and their share."""
+    late = F.count(F.when(F.col("year") < file_year_of("file_name"), F.lit(1)))
+    return (readings.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("n_obs"), late.alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_obs")))
+
+
 def flagged_reading_share(daily: DataFrame) -> DataFrame:
     """Per year file and element: readings, readings with a quality flag, and their share."""
     flagged = F.count(F.when(F.col("quality_flag").isNotNull(), F.lit(1)))
@@ -276,9 +308,11 @@ __all__ = [
     "core_observation_counts",
     "daily_sample",
     "daily_validation",
+    "duplicate_station_ids",
     "flag_readings",
     "flagged_reading_share",
     "inventory_mismatch",
+    "late_reading_share",
     "inventory_from_daily",
     "network_stations",
     "observation_count",
@@ -287,6 +321,7 @@ __all__ = [
     "orphan_observations",
     "reason_counts",
     "station_coverage_check",
+    "station_gap_years",
     "station_year_coverage",
     "stations_missing_wmo",
     "table_shapes",

@@ -45,6 +45,9 @@ JOBS: dict[str, Job] = {
     "approx_reporting_stations": jobs.reporting_stations,
     "inventory_mismatch": jobs.inventory_disagreements,
     "flagged_reading_share": jobs.quality_flag_share,
+    "duplicate_station_ids": jobs.repeated_station_ids,
+    "station_gap_years": jobs.record_gaps,
+    "late_reading_share": jobs.late_share,
     "active_stations_boundary": jobs.active_boundary,
     "active_stations_span": jobs.active_span,
     "network_station_counts": jobs.network_counts,

@@ -217,6 +217,18 @@ def quality_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flagged_reading_share(_archive(spark, data_dir).daily)
 
 
+def repeated_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_station_ids(_archive(spark, data_dir).stations)
+
+
+def record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_gap_years(_archive(spark, data_dir).readings)
+
+
+def late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_reading_share(_archive(spark, data_dir).readings)
+
+
 def reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_reporting_stations(_archive(spark, data_dir).readings)
 

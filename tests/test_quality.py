@@ -98,3 +98,24 @@ def test_flagged_share(spark):
             ("A", "20000102", "PRCP", 1.0, None, None, "S", None, "2000.csv.gz")]
     out = quality.flagged_reading_share(spark.createDataFrame(rows, SCHEMA)).first()
     assert (out.n_obs, out.n_flagged, out.flagged_share) == (2, 1, 0.5)
+
+
+def test_duplicate_station_ids(spark):
+    st = spark.createDataFrame(
+        [("A", 1.0, 2.0), ("A", 1.0, 2.0), ("A", 3.0, 2.0), ("B", 0.0, 0.0), (None, 0.0, 0.0), (None, 1.0, 1.0)],
+        "station_id string, latitude double, longitude double")
+    got = [tuple(r) for r in quality.duplicate_station_ids(st).collect()]
+    assert got == [("A", 3, 2)]
+
+
+def test_gap_years_and_late_share(spark):
+    import datetime as dt
+    rows = [("A", dt.date(y, 1, 1), y, "PRCP", 1.0, None, None, "S", None, f"{fy}.csv.gz")
+            for y, fy in ((1990, 1990), (1993, 1993), (1993, 1995), (1991, 1991))]
+    df = spark.createDataFrame(rows, "station_id string, date date, year int, element string, "
+                               "element_value double, measurement_flag string, quality_flag string, "
+                               "source_flag string, observation_time string, file_name string")
+    assert [tuple(r) for r in quality.station_gap_years(df).collect()] == [("A", 1992)]
+    late = {r.file_name: (r.n_obs, r.n_late) for r in quality.late_reading_share(df).collect()}
+    assert late == {"1990.csv.gz": (1, 0), "1991.csv.gz": (1, 0), "1993.csv.gz": (1, 0),
+                    "1995.csv.gz": (1, 1)}
