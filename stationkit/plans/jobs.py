@@ -16,9 +16,9 @@ from stationkit.functions.columns import parse_day
 from stationkit.operators import census, climate, enrich, geo, quality, revisions, stats
 from stationkit.sources.daily import file_year_of, read_readings, to_readings, write_readings
 from stationkit.sources.export import (
+    export_and_count,
     new_output_dir,
     read_export,
-    rows_per_file,
     shared_dir,
     write_csv,
 )
@@ -39,6 +39,7 @@ def _archive(spark: SparkSession, data_dir: str) -> Archive:
 # --- parsing -------------------------------------------------------------------------------
 
 def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in the shared folder and read it back."""
     path = new_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
@@ -444,9 +445,7 @@ def raw_precipitation_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the focus country's temperatures and count the lines of each file written."""
-    path = new_output_dir(spark, "country_temperatures")
-    write_csv(_temps(spark, data_dir), path)
-    return rows_per_file(spark, path)
+    return export_and_count(spark, _temps(spark, data_dir), new_output_dir(spark, "country_temperatures"))
 
 
 # --- revisions -----------------------------------------------------------------------------
