@@ -1,7 +1,8 @@
 """Every named job agrees with its check SQL, run by DuckDB on the same tables.
 
-The small archive and the odd one (NULLs, repeated rows and repeated keys)
-are both checked; the larger one is checked for a few heavier jobs.
+Every job is checked on the odd archive (NULLs, repeated rows and repeated
+keys); the incremental merge, whose cost is per merged file rather than
+per row, on the small archive; a few heavier jobs also on the larger one.
 """
 
 import pytest
@@ -12,6 +13,10 @@ from tests.helpers import assert_close_rows, duck_for
 
 CHECKED = [n for n in checked_names() if n in JOBS]
 SLOW = {"upsert_daily_revisions"}
+# Jobs whose edge cases show on a tiny archive: few stations per country, few bins filled.
+TINY = ["nearest_station", "station_pair_distances", "closest_station_pairs",
+        "precipitation_histogram", "trimmed_precipitation_histogram", "top_countries",
+        "wettest_country_year", "precipitation_outlier_fence"]
 HEAVY = ["enrich_daily", "precipitation_by_country_year", "unpaired_observations",
          "station_year_coverage", "nearest_station", "daily_validation", "top_countries",
          "wettest_country_year", "trimmed_precipitation_histogram", "load_daily"]
@@ -23,7 +28,7 @@ def _check(spark, folder, name):
     assert_close_rows(got, want)
 
 
-@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("name", sorted(SLOW) + TINY)
 def test_small_archive(spark, data_root, name):
     _check(spark, f"{data_root}/sf0.001", name)
 
