@@ -109,7 +109,9 @@ def all_core_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_enriched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the enriched stations, store them as Parquet, export one headerless CSV."""
-    enriched = _store(spark, _archive(spark, data_dir).enriched, "enriched_stations")
+    a = _archive(spark, data_dir)
+    built = enrich.enrich_stations(a.stations, a.countries, a.states, a.inventory)
+    enriched = _store(spark, built, "enriched_stations")
     write_csv(enriched, new_output_dir(spark, "enriched_stations_csv"), single_file=True,
               order_by=["station_id"])
     return enriched
