@@ -29,11 +29,14 @@ FOCUS_COUNTRY = "NZ"
 FENCE_K = 1.0
 FIXED_UPPER = 77.0
 COUNTRY_YEAR_SCHEMA = "year int, country_name string, country_code string, avg_prcp double"
+# Session setting naming the layout of the archive folder jobs read:
+# "tables" (stored Parquet tables, the default) or "raw" (published files).
+ARCHIVE_LAYOUT_CONF = "stationkit.archive.layout"
 
 
 def _archive(spark: SparkSession, data_dir: str) -> Archive:
     shared_dir(spark)  # checkpoints and stored tables go to the shared folder
-    return Archive(spark, data_dir)
+    return Archive(spark, data_dir, spark.conf.get(ARCHIVE_LAYOUT_CONF, "tables"))
 
 
 # --- parsing -------------------------------------------------------------------------------

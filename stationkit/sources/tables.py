@@ -1,10 +1,14 @@
-"""The archive as a set of stored tables.
-
-An archive folder holds one Parquet table per source file: the four
-metadata files as one text line per row (``country_lines``,
-``state_lines``, ``station_lines``, ``inventory_lines``), the readings as
-``daily`` (the CSV columns plus ``file_name``), and ``map_regions`` with the
-attributes of map regions. :class:`Archive` reads them lazily and exposes
+"""The archive as a set of tables.
+
+An archive folder comes in one of two layouts. The stored layout holds one
+Parquet table per source file: the four metadata files as one text line per
+row (``country_lines``, ``state_lines``, ``station_lines``,
+``inventory_lines``), the readings as ``daily`` (the CSV columns plus
+``file_name``), and ``map_regions`` with the attributes of map regions.
+The raw layout is the archive as published: fixed-width text files
+``countries.txt``, ``states.txt``, ``stations.txt`` and ``inventory.txt``,
+a ``daily`` folder of ``<year>.csv.gz`` files, and optionally
+``map_regions.parquet``. :class:`Archive` reads either lazily and exposes
 the parsed tables the analyses take.
 """
 
@@ -13,8 +17,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationkit.sources.daily import DAILY_COLUMNS, to_readings
+from stationkit.sources.daily import DAILY_COLUMNS, read_daily_csv, to_readings
 from stationkit.sources.fixed_width import (
     parse_countries,
     parse_inventory,
@@ -23,6 +28,14 @@ from stationkit.sources.fixed_width import (
 )
 
 LINE_TABLES = ("country_lines", "state_lines", "station_lines", "inventory_lines")
+LAYOUTS = ("tables", "raw")
+# The text file of each metadata table in the raw layout.
+RAW_FILES = {
+    "country_lines": "countries.txt",
+    "state_lines": "states.txt",
+    "station_lines": "stations.txt",
+    "inventory_lines": "inventory.txt",
+}
 
 
 class Archive:
@@ -32,9 +45,12 @@ class Archive:
     DataFrame, so filters and column choices reach the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, layout: str = "tables"):
+        if layout not in LAYOUTS:
+            raise ValueError(f"layout must be one of {LAYOUTS}")
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.layout = layout
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.base_dir}/{name}.parquet")
@@ -42,6 +58,9 @@ class Archive:
     def lines(self, name: str) -> DataFrame:
         if name not in LINE_TABLES:
             raise ValueError(f"unknown line table {name!r}; expected one of {LINE_TABLES}")
+        if self.layout == "raw":
+            return self.spark.read.text(f"{self.base_dir}/{RAW_FILES[name]}").select(
+                F.col("value").alias("line"))
         return self.table(name).select("line")
 
     @cached_property
@@ -62,6 +81,8 @@ class Archive:
 
     @cached_property
     def daily(self) -> DataFrame:
+        if self.layout == "raw":
+            return read_daily_csv(self.spark, f"{self.base_dir}/daily").select(*DAILY_COLUMNS)
         return self.table("daily").select(*DAILY_COLUMNS)
 
     @cached_property
