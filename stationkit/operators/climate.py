@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.functions.columns import country_of
-from stationkit.operators.joins import bounded_broadcast, is_bounded
+from stationkit.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, is_bounded
 
 TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 
@@ -64,7 +64,7 @@ def country_yearly_temperature(readings: DataFrame,
 
 
 def _country_sums(readings: DataFrame, enriched: DataFrame, element: str,
-                  by_year: bool) -> DataFrame:
+                  by_year: bool, max_broadcast_rows: int) -> DataFrame:
     """Sum and count of non-NULL values per (year,) country name and code.
 
     With a proven-small station table, readings are joined map-side and
@@ -76,7 +76,7 @@ def _country_sums(readings: DataFrame, enriched: DataFrame, element: str,
              .select("station_id", "country_name", "country_code"))
     values = readings.where(F.col("element") == element)
     keys = (["year"] if by_year else []) + ["country_name", "country_code"]
-    if is_bounded(sites):
+    if is_bounded(sites, max_broadcast_rows):
         joined = values.join(F.broadcast(sites), "station_id", "left")
         return joined.groupBy(*keys).agg(
             F.sum("element_value").alias("_sum"),
@@ -89,12 +89,13 @@ def _country_sums(readings: DataFrame, enriched: DataFrame, element: str,
 
 
 def precipitation_by_country_year(readings: DataFrame, enriched: DataFrame,
-                                  element: str = "PRCP") -> DataFrame:
+                                  element: str = "PRCP",
+                                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mean precipitation per reading for each country and year, wettest first.
 
     Unknown stations form the group whose country name and code are NULL.
     """
-    sums = _country_sums(readings, enriched, element, by_year=True)
+    sums = _country_sums(readings, enriched, element, True, max_broadcast_rows)
     return (sums.select("year", "country_name", "country_code",
                         (F.col("_sum") / F.when(F.col("_n") > 0, F.col("_n"))).alias("avg_prcp"))
             .orderBy(F.desc_nulls_last("avg_prcp"), F.asc_nulls_first("year"),
@@ -102,9 +103,10 @@ def precipitation_by_country_year(readings: DataFrame, enriched: DataFrame,
 
 
 def total_precipitation_by_country(readings: DataFrame, enriched: DataFrame,
-                                   element: str = "PRCP") -> DataFrame:
+                                   element: str = "PRCP",
+                                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Total precipitation per country over all years; NULL when no value."""
-    sums = _country_sums(readings, enriched, element, by_year=False)
+    sums = _country_sums(readings, enriched, element, False, max_broadcast_rows)
     return sums.select("country_name", "country_code",
                        F.when(F.col("_n") > 0, F.col("_sum")).alias("cumu_rain"))
 

@@ -77,3 +77,15 @@ def test_map_values_number_regions_by_name(spark):
     assert out == [("AA", "Beta", 2, 1.0), ("BB", "Alpha", 0, 2.0)]
     top = stats.top_rows(stats.map_values(vals, regions, "v"), 1).collect()
     assert [r.country_code for r in top] == ["BB"]
+
+
+def test_large_station_table_path_gives_the_same_answer(spark, data_root):
+    from stationkit.sources.tables import Archive
+    from tests.helpers import assert_close_rows
+
+    a = Archive(spark, f"{data_root}/odd")
+    for fn in (climate.precipitation_by_country_year, climate.total_precipitation_by_country):
+        small = fn(a.readings, a.enriched).collect()
+        large = fn(a.readings, a.enriched, max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert_close_rows(large.collect(), small)
