@@ -66,21 +66,31 @@ def closest_station_pairs(pairs: DataFrame, k: int | None = None) -> DataFrame:
     return global_row_number(pairs, order, "rank").select(*PAIR_COLUMNS, "rank")
 
 
-def _cells(x, y, z, size: float):
-    return [F.floor(c / F.lit(size)).cast("long") for c in (x, y, z)]
+def _cell_sizes(base_cell: float, growth: int) -> list[float]:
+    sizes = [base_cell]
+    while sizes[-1] < 2.0:
+        sizes.append(min(sizes[-1] * growth, 2.0))
+    return sizes
 
 
 def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -13,
                     growth: int = 8) -> DataFrame:
     """For every station, the nearest other station of its country.
 
-    Exact. Points go on the unit sphere and into cubic grid cells, starting
-    at ``base_cell`` (about 800 m) and growing by ``growth`` per round. In a
-    round each unresolved location is compared only with the locations of
-    its own and the 26 surrounding cells. Any location outside them is more
-    than one cell width away (as a chord), so a best candidate within one
-    cell width is final; the rest go on to coarser cells. Once a cell is
-    wider than the sphere, every location is a neighbour, so the rounds end.
+    Exact, without comparing every pair of a country. Points go on the unit
+    sphere and into cubic grid cells of several sizes, from ``base_cell``
+    (about 800 m) growing by ``growth`` up to the width of the sphere. A
+    location compared with the locations of its own and the 26 surrounding
+    cells finds every location within one cell width (as a chord), so a best
+    candidate within one cell width is final.
+
+    One counting pass gives each location the finest cell size whose
+    neighbourhood holds another location. Each round then probes every
+    unresolved location at its own size in one join. A location whose best
+    candidate lies farther than a cell width moves straight to the first
+    size that covers that distance, where it is sure to resolve; one with no
+    candidate moves up one size. At the largest size every location of a
+    country is a neighbour, so the rounds end.
 
     Identical coordinates are merged into one location that remembers its
     two smallest station ids, so stacked stations never multiply the work.
@@ -89,6 +99,13 @@ def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -13,
     """
     if not 0 < base_cell <= 2 or growth < 2:
         raise ValueError("need 0 < base_cell <= 2 and growth >= 2")
+    sizes = _cell_sizes(base_cell, growth)
+    top = len(sizes) - 1
+    size_of = F.array(*[F.lit(float(v)) for v in sizes])
+
+    def cell(c, level):
+        return F.floor(F.col(c) / F.element_at(size_of, level + 1)).cast("long")
+
     pts = (stations.where(F.col("station_id").isNotNull() & F.col("latitude").isNotNull()
                           & F.col("longitude").isNotNull())
            .select("station_id", country_of("station_id").alias("country"),
@@ -102,27 +119,46 @@ def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -13,
     locs = (first.join(second, where, "left")
             .select(*where, "id_a", "id_b", x.alias("x"), y.alias("y"), z.alias("z"))
             .checkpoint(eager=True))
-    location = ["station_id", *where, "x", "y", "z"]
-    pending = pts.select("station_id", *where, x.alias("x"), y.alias("y"), z.alias("z"))
-
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(top)))
     offsets = F.sequence(F.lit(-1), F.lit(1))
+
+    def neighbourhood(df):
+        # Each row once per surrounding cell at its own level.
+        return (df.withColumn("cx", F.explode(F.transform(offsets, lambda d: cell("x", F.col("level")) + d)))
+                .withColumn("cy", F.explode(F.transform(offsets, lambda d: cell("y", F.col("level")) + d)))
+                .withColumn("cz", F.explode(F.transform(offsets, lambda d: cell("z", F.col("level")) + d))))
+
+    # Locations per cell at every size, and per location the finest size whose
+    # neighbourhood holds a second location (or its own place holds a second id).
+    cell_counts = (locs.select("country", every_level.alias("level"), "x", "y", "z")
+                   .select("country", "level", cell("x", F.col("level")).alias("cx"),
+                           cell("y", F.col("level")).alias("cy"), cell("z", F.col("level")).alias("cz"))
+                   .groupBy("country", "level", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n")))
+    near = (neighbourhood(locs.select(*where, "x", "y", "z", every_level.alias("level")))
+            .join(cell_counts, ["country", "level", "cx", "cy", "cz"])
+            .groupBy(*where, "level").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= 2)
+            .groupBy(*where).agg(F.min("level").alias("start")))
+    stacked = F.col("id_b").isNotNull()
+    start = F.when(stacked, F.lit(0)).otherwise(F.coalesce(F.col("start"), F.lit(top)))
+    location = ["station_id", *where, "x", "y", "z"]
+    pending = (pts.join(locs, where).join(near, where, "left")
+               .select(*location, start.alias("level"))
+               .checkpoint(eager=True))
+
+    cand = locs.select("country", every_level.alias("level"), F.col("lat").alias("c_lat"),
+                       F.col("lon").alias("c_lon"), "id_a", "id_b", F.col("x").alias("c_x"),
+                       F.col("y").alias("c_y"), F.col("z").alias("c_z"))
+    cand = cand.select("*", cell("c_x", F.col("level")).alias("cx"),
+                       cell("c_y", F.col("level")).alias("cy"), cell("c_z", F.col("level")).alias("cz"))
+    other = F.when(F.col("id_a") != F.col("station_id"), F.col("id_a")).otherwise(F.col("id_b"))
+    chord = F.sqrt((F.col("x") - F.col("c_x")) * (F.col("x") - F.col("c_x"))
+                   + (F.col("y") - F.col("c_y")) * (F.col("y") - F.col("c_y"))
+                   + (F.col("z") - F.col("c_z")) * (F.col("z") - F.col("c_z")))
     found = []
-    size = base_cell
     while True:
-        last_round = size >= 2.0
-        cx, cy, cz = _cells(F.col("x"), F.col("y"), F.col("z"), size)
-        cand = locs.select("country", cx.alias("cx"), cy.alias("cy"), cz.alias("cz"),
-                           F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon"),
-                           "id_a", "id_b", F.col("x").alias("c_x"), F.col("y").alias("c_y"),
-                           F.col("z").alias("c_z"))
-        probe = (pending.withColumn("cx", F.explode(F.transform(offsets, lambda d: cx + d)))
-                 .withColumn("cy", F.explode(F.transform(offsets, lambda d: cy + d)))
-                 .withColumn("cz", F.explode(F.transform(offsets, lambda d: cz + d))))
-        other = F.when(F.col("id_a") != F.col("station_id"), F.col("id_a")).otherwise(F.col("id_b"))
-        chord = F.sqrt((F.col("x") - F.col("c_x")) * (F.col("x") - F.col("c_x"))
-                       + (F.col("y") - F.col("c_y")) * (F.col("y") - F.col("c_y"))
-                       + (F.col("z") - F.col("c_z")) * (F.col("z") - F.col("c_z")))
-        best = (probe.join(cand, ["country", "cx", "cy", "cz"])
+        best = (neighbourhood(pending)
+                .join(cand, ["country", "level", "cx", "cy", "cz"])
                 .select("station_id", "lat", "lon", other.alias("nearest_id"),
                         haversine_km("lat", "lon", "c_lat", "c_lon").alias("distance"),
                         chord.alias("chord"))
@@ -130,19 +166,22 @@ def nearest_station(stations: DataFrame, base_cell: float = 2.0 ** -13,
                 .groupBy("station_id", "lat", "lon")
                 .agg(F.min(F.struct("distance", "nearest_id")).alias("best"),
                      F.min("chord").alias("chord")))
-        # Every pending location, with its best candidate of this round if any.
         rnd = pending.join(best, ["station_id", "lat", "lon"], "left").checkpoint(eager=True)
-        resolved = F.col("best").isNotNull() & (F.lit(last_round) | (F.col("chord") <= F.lit(size)))
-        resolved = F.coalesce(resolved, F.lit(False))
+        width = F.element_at(size_of, F.col("level") + 1)
+        resolved = F.coalesce(F.col("best").isNotNull()
+                              & ((F.col("level") == top) | (F.col("chord") <= width)), F.lit(False))
         found.append(rnd.where(resolved).select(
             "station_id", F.col("best.distance").alias("distance"),
             F.col("best.nearest_id").alias("nearest_id")))
-        if last_round:
-            break
-        pending = rnd.where(~resolved).select(*location)
+        # The first size at least as wide as the best chord so far; one up if none.
+        covering = F.aggregate(size_of, F.lit(0),
+                               lambda acc, v: acc + F.when(v < F.col("chord"), 1).otherwise(0))
+        nxt = F.when(F.col("best").isNull(), F.col("level") + 1).otherwise(
+            F.greatest(F.col("level") + 1, covering))
+        pending = (rnd.where(~resolved & (F.col("level") < top))
+                   .select(*location, F.least(nxt, F.lit(top)).alias("level")))
         if pending.isEmpty():
             break
-        size = min(size * growth, 2.0)
 
     allfound = found[0]
     for f in found[1:]:
