@@ -131,8 +131,9 @@ def observation_count(daily: DataFrame) -> DataFrame:
 def observation_count_by_file_year(daily: DataFrame, years: Iterable[int]) -> DataFrame:
     """Readings per named year file; a year with no file counts 0.
 
-    Only the named files are read (the filter reaches the scan), and the
-    counts are joined to the requested years so missing files show 0.
+    Only rows of the named files are counted (pass readings already limited
+    to those files to avoid reading others), and the counts are joined to
+    the requested years so missing files show 0.
     """
     wanted = sorted({int(y) for y in years})
     counts = (select_file_years(daily, years=wanted)

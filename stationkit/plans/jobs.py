@@ -174,11 +174,16 @@ def validated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counts_2010_2017(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.observation_count_by_file_year(_archive(spark, data_dir).daily, [2010, 2017])
+    """Readings in the 2010 and 2017 files, reading only those files."""
+    years = [2010, 2017]
+    picked = _archive(spark, data_dir).daily_files(years)
+    return quality.observation_count_by_file_year(picked, years)
 
 
 def count_2010_to_2015(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.observation_count_file_range(_archive(spark, data_dir).daily, 2010, 2015)
+    """Readings in the 2010 to 2015 files read together, reading only those files."""
+    picked = _archive(spark, data_dir).daily_files(first=2010, last=2015)
+    return quality.observation_count_file_range(picked, 2010, 2015)
 
 
 def count_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.sources.daily import DAILY_COLUMNS, read_daily_csv, to_readings
+from stationkit.sources.daily import DAILY_COLUMNS, read_daily_csv, select_file_years, to_readings
 from stationkit.sources.fixed_width import (
     parse_countries,
     parse_inventory,
@@ -85,6 +85,20 @@ class Archive:
             return read_daily_csv(self.spark, f"{self.base_dir}/daily").select(*DAILY_COLUMNS)
         return self.table("daily").select(*DAILY_COLUMNS)
 
+    def daily_files(self, years=None, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Readings of the named year files only.
+
+        In the raw layout only those files are listed and opened; in the
+        stored layout the file filter reaches the Parquet scan.
+        """
+        if years is None:
+            if first is None or last is None:
+                raise ValueError("give years, or both first and last")
+            years = range(first, last + 1)
+        if self.layout == "raw":
+            return read_daily_csv(self.spark, f"{self.base_dir}/daily", years).select(*DAILY_COLUMNS)
+        return select_file_years(self.daily, years=years)
+
     @cached_property
     def readings(self) -> DataFrame:
         return to_readings(self.daily)

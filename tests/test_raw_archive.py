@@ -9,7 +9,8 @@ from stationkit.sources.tables import RAW_FILES
 from tests.helpers import assert_close_rows
 
 SAME = ["parse_stations", "parse_inventory", "enrich_stations", "precipitation_by_country_year",
-        "unpaired_observations", "observation_count_year", "daily_validation", "load_daily"]
+        "unpaired_observations", "observation_count_year", "observation_count_years",
+        "daily_validation", "load_daily"]
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,12 @@ def test_raw_layout_matches_stored_tables(spark, data_root, raw_folder, name):
     finally:
         spark.conf.unset(jobs.ARCHIVE_LAYOUT_CONF)
     assert_close_rows(got, want)
+
+
+def test_year_counts_open_only_the_named_files(spark, raw_folder):
+    from stationkit.sources.tables import Archive
+
+    picked = Archive(spark, raw_folder, layout="raw").daily_files([2010, 2017])
+    files = {r[0].split("/daily/")[1].split("/")[0]
+             for r in picked.select(F.input_file_name()).distinct().collect()}
+    assert files <= {"2010.csv.gz", "2017.csv.gz"} and files
