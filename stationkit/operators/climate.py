@@ -19,7 +19,8 @@ TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 
 
 def country_temperatures(readings: DataFrame, enriched: DataFrame, country: str = "NZ",
-                         elements: tuple[str, ...] = TEMPERATURE_ELEMENTS) -> DataFrame:
+                         elements: tuple[str, ...] = TEMPERATURE_ELEMENTS,
+                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One country's temperature readings with the station's code and name.
 
     Readings of unknown stations drop out. The country is the id prefix, so
@@ -32,7 +33,7 @@ def country_temperatures(readings: DataFrame, enriched: DataFrame, country: str
              .select("station_id", "country_code", "name"))
     temps = readings.where(F.col("element").isin(list(elements))
                            & F.col("station_id").startswith(country))
-    return temps.join(bounded_broadcast(sites), "station_id", "inner").select(
+    return temps.join(bounded_broadcast(sites, max_broadcast_rows), "station_id", "inner").select(
         *readings.columns, "country_code", "name")
 
 

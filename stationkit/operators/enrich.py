@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.functions.columns import CORE_ELEMENTS, country_of
-from stationkit.operators.joins import bounded_broadcast
+from stationkit.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 STATION_COLUMNS = [
     "station_id", "latitude", "longitude", "elevation", "state_code", "name",
@@ -148,7 +148,8 @@ def enrich_stations(stations: DataFrame, countries: DataFrame, states: DataFrame
     )
 
 
-def enrich_daily(readings: DataFrame, enriched: DataFrame, limit: int | None = None) -> DataFrame:
+def enrich_daily(readings: DataFrame, enriched: DataFrame, limit: int | None = None,
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every reading with all enriched station attributes.
 
     A reading of an unknown station is kept once with NULL attributes. The
@@ -165,7 +166,7 @@ def enrich_daily(readings: DataFrame, enriched: DataFrame, limit: int | None = N
         readings = readings.orderBy(*[F.col(c).asc_nulls_first() for c in key + rest]).limit(limit)
     dim = enriched.where(F.col("station_id").isNotNull())
     attrs = [c for c in enriched.columns if c != "station_id"]
-    return (readings.join(bounded_broadcast(dim), "station_id", "left")
+    return (readings.join(bounded_broadcast(dim, max_broadcast_rows), "station_id", "left")
             .select(*readings.columns, *attrs))
 
 

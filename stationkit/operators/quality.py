@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.functions.columns import CORE_ELEMENTS, parse_day
-from stationkit.operators.joins import bounded_broadcast
+from stationkit.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from stationkit.sources.daily import file_year_of, select_file_years, year_file_name
 
 
@@ -52,27 +52,31 @@ def _known_ids(stations: DataFrame) -> DataFrame:
     return stations.select("station_id").where(F.col("station_id").isNotNull()).distinct()
 
 
-def orphan_observations(daily: DataFrame, stations: DataFrame) -> DataFrame:
+def orphan_observations(daily: DataFrame, stations: DataFrame,
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Readings whose station id matches no station line exactly."""
-    return daily.join(bounded_broadcast(_known_ids(stations)), "station_id", "left_anti")
+    known = bounded_broadcast(_known_ids(stations), max_broadcast_rows)
+    return daily.join(known, "station_id", "left_anti")
 
 
-def station_coverage_check(daily: DataFrame, stations: DataFrame) -> DataFrame:
+def station_coverage_check(daily: DataFrame, stations: DataFrame,
+                           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One row: how many distinct reading station ids are unknown, and whether none is."""
-    unknown = (daily.select("station_id").distinct()
-               .join(bounded_broadcast(_known_ids(stations)), "station_id", "left_anti"))
+    known = bounded_broadcast(_known_ids(stations), max_broadcast_rows)
+    unknown = daily.select("station_id").distinct().join(known, "station_id", "left_anti")
     return unknown.agg(F.count(F.lit(1)).alias("n_unknown")).select(
         "n_unknown", (F.col("n_unknown") == 0).alias("is_subset"))
 
 
-def flag_readings(daily: DataFrame, stations: DataFrame) -> DataFrame:
+def flag_readings(daily: DataFrame, stations: DataFrame,
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Daily rows with one boolean per problem and the list of ``reasons``.
 
     The problems are an unknown station, an impossible date and a missing
     value. Flags and the -9999 marker are not problems.
     """
     known = _known_ids(stations).withColumn("_known", F.lit(True))
-    joined = daily.join(bounded_broadcast(known), "station_id", "left")
+    joined = daily.join(bounded_broadcast(known, max_broadcast_rows), "station_id", "left")
     unknown = F.col("_known").isNull()
     bad_date = parse_day("date").isNull()
     null_value = F.col("element_value").isNull()
@@ -118,9 +122,10 @@ def reason_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def daily_validation(daily: DataFrame, stations: DataFrame) -> DataFrame:
+def daily_validation(daily: DataFrame, stations: DataFrame,
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Problem counts per yearly file over every reading."""
-    return validation_counts(flag_readings(daily, stations))
+    return validation_counts(flag_readings(daily, stations, max_broadcast_rows))
 
 
 def observation_count(daily: DataFrame) -> DataFrame:
