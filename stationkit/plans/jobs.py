@@ -85,28 +85,34 @@ def metadata_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- enrichment ----------------------------------------------------------------------------
 
 def geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station with its country code, country name and state name."""
     a = _archive(spark, data_dir)
     return enrich.with_geography(a.stations, a.countries, a.states)
 
 
 def us_stations_with_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """United States stations with their state names."""
     a = _archive(spark, data_dir)
     return enrich.with_country_states(a.stations, a.states, "US")
 
 
 def activity_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last inventory year per station."""
     return enrich.station_activity(_archive(spark, data_dir).inventory)
 
 
 def element_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct core, other and all elements per station."""
     return enrich.station_element_counts(_archive(spark, data_dir).inventory)
 
 
 def core_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory rows per core element."""
     return enrich.core_element_coverage(_archive(spark, data_dir).inventory)
 
 
 def all_core_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose inventory lists all five core elements."""
     return enrich.stations_with_all_core(_archive(spark, data_dir).inventory)
 
 
@@ -121,11 +127,13 @@ def stored_enriched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_with_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with all enriched station attributes."""
     a = _archive(spark, data_dir)
     return enrich.enrich_daily(a.readings, a.enriched)
 
 
 def precipitation_only_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that record precipitation and nothing else."""
     a = _archive(spark, data_dir)
     return enrich.single_element_stations(a.enriched, a.inventory, "PRCP")
 
@@ -133,19 +141,23 @@ def precipitation_only_stations(spark: SparkSession, data_dir: str) -> DataFrame
 # --- quality -------------------------------------------------------------------------------
 
 def wmo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations per WMO id, most frequent first."""
     return quality.wmo_id_counts(_archive(spark, data_dir).stations)
 
 
 def missing_wmo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations without a WMO id."""
     return quality.stations_missing_wmo(_archive(spark, data_dir).stations)
 
 
 def orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose station is not in the station list."""
     a = _archive(spark, data_dir)
     return quality.orphan_observations(a.daily, a.stations)
 
 
 def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: unknown reading stations and whether there are none."""
     a = _archive(spark, data_dir)
     return quality.station_coverage_check(a.daily, a.stations)
 
@@ -187,96 +199,118 @@ def count_2010_to_2015(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of readings in the archive."""
     return quality.observation_count(_archive(spark, data_dir).daily)
 
 
 def core_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per core element, fewest first."""
     return quality.core_observation_counts(_archive(spark, data_dir).daily)
 
 
 def unpaired_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days with a minimum but no maximum temperature reading."""
     return quality.unpaired_observations(_archive(spark, data_dir).daily)
 
 
 def unpaired_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network stations with unpaired temperature days."""
     a = _archive(spark, data_dir)
     return quality.unpaired_network_stations(quality.unpaired_observations(a.daily), a.stations)
 
 
 def unpaired_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaired-day stations and days per network flag value."""
     return quality.unpaired_counts_by_network(unpaired_network(spark, data_dir))
 
 
 def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 500 readings in key order."""
     return quality.daily_sample(_archive(spark, data_dir).daily, 500)
 
 
 def inventory_rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years and reading counts per station and element, from the readings."""
     return quality.inventory_from_daily(_archive(spark, data_dir).readings)
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days, elements and readings per station and year."""
     return quality.station_year_coverage(_archive(spark, data_dir).readings)
 
 
 def inventory_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-element pairs the inventory and the readings disagree on."""
     a = _archive(spark, data_dir)
     return quality.inventory_mismatch(a.inventory, a.readings)
 
 
 def quality_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality-flagged readings per year file and element."""
     return quality.flagged_reading_share(_archive(spark, data_dir).daily)
 
 
 def repeated_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station ids found on more than one station line."""
     return quality.duplicate_station_ids(_archive(spark, data_dir).stations)
 
 
 def record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years without readings inside each station's record."""
     return quality.station_gap_years(_archive(spark, data_dir).readings)
 
 
 def late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per year file that are dated in an earlier year."""
     return quality.late_reading_share(_archive(spark, data_dir).readings)
 
 
 def reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per year."""
     return quality.approx_reporting_stations(_archive(spark, data_dir).readings)
 
 
 # --- census --------------------------------------------------------------------------------
 
 def active_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose record starts or ends in 2017."""
     return census.active_stations(_archive(spark, data_dir).enriched, ACTIVE_YEAR, "boundary")
 
 
 def active_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose record spans 2017."""
     return census.active_stations(_archive(spark, data_dir).enriched, ACTIVE_YEAR, "span")
 
 
 def network_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stations per value of each network flag."""
     return census.network_station_counts(_archive(spark, data_dir).stations)
 
 
 def multi_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations in GSN and also in HCN or CRN."""
     return census.multi_network_stations(_archive(spark, data_dir).enriched)
 
 
 def per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations per listed country, zero where none."""
     a = _archive(spark, data_dir)
     return census.stations_per_country(a.enriched, a.countries)
 
 
 def per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations per listed state, zero where none."""
     a = _archive(spark, data_dir)
     return census.stations_per_state(a.stations, a.states)
 
 
 def southern_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: stations south of the equator."""
     return census.southern_station_count(_archive(spark, data_dir).stations)
 
 
 def territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of territories named after the United States."""
     return census.territory_stations(_archive(spark, data_dir).enriched)
 
 
@@ -295,10 +329,12 @@ def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New Zealand station pairs ranked nearest first."""
     return geo.closest_station_pairs(_pairs(spark, data_dir))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's nearest other station in its country."""
     return geo.nearest_station(_archive(spark, data_dir).stations)
 
 
@@ -317,22 +353,27 @@ def exported_country_temperatures(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New Zealand yearly mean temperature, minimum and maximum pooled."""
     return climate.yearly_mean_temperature(_temps(spark, data_dir))
 
 
 def yearly_temperature_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New Zealand yearly mean of minimum and of maximum temperature."""
     return climate.yearly_mean_temperature(_temps(spark, data_dir), by_element=True)
 
 
 def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New Zealand temperature series per station, ordered for charting."""
     return climate.station_temperature_series(_temps(spark, data_dir))
 
 
 def daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New Zealand daily mean temperature per element."""
     return climate.daily_mean_temperature(_temps(spark, data_dir))
 
 
 def all_country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean temperature per country, year and element."""
     return climate.country_yearly_temperature(_archive(spark, data_dir).readings)
 
 
@@ -383,18 +424,22 @@ def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of country-year means."""
     return stats.describe_column(country_year_means(spark, data_dir), "avg_prcp")
 
 
 def country_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-number summary of the country-year precipitation means."""
     return stats.distribution_summary(country_year_means(spark, data_dir), "avg_prcp")
 
 
 def country_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen-bin histogram of the country-year precipitation means."""
     return stats.histogram(country_year_means(spark, data_dir), "avg_prcp", 15)
 
 
 def country_year_fence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper outlier fence of the country-year precipitation means."""
     return stats.outlier_fence(country_year_means(spark, data_dir), "avg_prcp", FENCE_K)
 
 
@@ -403,18 +448,22 @@ def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-year means between zero and the outlier fence."""
     return _trimmed(spark, data_dir)
 
 
 def trimmed_at_fixed_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-year means between zero and 77 tenths of mm."""
     return stats.trim_outliers(country_year_means(spark, data_dir), "avg_prcp", 0.0, FIXED_UPPER)
 
 
 def trimmed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-number summary of the trimmed means."""
     return stats.distribution_summary(_trimmed(spark, data_dir), "avg_prcp")
 
 
 def trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bin histogram of the trimmed means."""
     return stats.histogram(_trimmed(spark, data_dir), "avg_prcp", 20)
 
 
@@ -433,21 +482,25 @@ def trimmed_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed per-country means matched to map regions."""
     a = _archive(spark, data_dir)
     return stats.map_values(_trimmed_country(spark, data_dir), a.map_regions, "avg_prcp")
 
 
 def totals_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-country precipitation totals matched to map regions."""
     a = _archive(spark, data_dir)
     totals = climate.total_precipitation_by_country(a.readings, a.enriched)
     return stats.map_values(totals, a.map_regions, "cumu_rain")
 
 
 def wettest_on_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten wettest countries on the map."""
     return stats.top_rows(trimmed_map(spark, data_dir), 10)
 
 
 def raw_precipitation_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of raw precipitation per country."""
     return climate.approx_precipitation_quartiles(_archive(spark, data_dir).readings)
 
 
