@@ -24,6 +24,7 @@ from stationkit.sources.daily import DAILY_COLUMNS, file_year_of
 KEY = ["station_id", "date", "element"]
 DATE_YEAR = "date_year"
 VERSION = "version"
+VERSION_LOG = "_versions"
 
 
 def latest_revisions(daily: DataFrame) -> DataFrame:
@@ -53,47 +54,59 @@ def _date_year(df: DataFrame) -> DataFrame:
     return df.withColumn(DATE_YEAR, F.substring("date", 1, 4))
 
 
-def _latest_versions(stored: DataFrame) -> DataFrame:
-    # One row per date year: its newest version. Only partition columns are
-    # read, so this touches file footers, not data.
-    return stored.groupBy(DATE_YEAR).agg(F.max(VERSION).alias(VERSION))
+def _version_log(spark: SparkSession, table_path: str) -> DataFrame | None:
+    # One small row per date year and version a merge completed. The folder
+    # name starts with an underscore, so reads of the data ignore it.
+    try:
+        return spark.read.parquet(f"{table_path}/{VERSION_LOG}")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+
+
+def _newest(log: DataFrame) -> DataFrame:
+    return log.groupBy(DATE_YEAR).agg(F.max(VERSION).alias(VERSION))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-readings table in the daily column layout.
 
-    Each date year is read from its newest version only; older versions are
-    skipped by partition pruning at run time.
+    Each date year is read from its newest completed version only, as named
+    by the version log; other versions are pruned before any file is read.
     """
+    log = _version_log(spark, table_path)
+    if log is None:
+        raise ValueError(f"{table_path} holds no merged readings")
     stored = spark.read.parquet(table_path)
-    newest = F.broadcast(_latest_versions(stored))
+    newest = F.broadcast(_newest(log))
     return stored.join(newest, [DATE_YEAR, VERSION], "left_semi").select(*DAILY_COLUMNS)
 
 
 def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
     """Merge newly arrived daily rows into the current-readings table at ``table_path``.
 
-    The table holds the daily columns partitioned by date year and version.
-    A merge reads the newest version of only the date years the new rows
-    touch, applies :func:`latest_revisions`, and appends the result as a new
-    version of those years. Nothing is overwritten or deleted, so a failed
-    merge leaves the previous versions current, and readers never see a
-    half-written year. Older versions can be removed by the table's owner.
+    The table holds the daily columns partitioned by date year and version,
+    plus a small version log. A merge reads the newest version of only the
+    date years the new rows touch, applies :func:`latest_revisions`, appends
+    the result as a new version of those years, and then records the
+    version in the log. Nothing is overwritten or deleted: until the log
+    names a version, readers keep using the previous one, so a failed merge
+    changes nothing they see. Older versions can be removed by the table's
+    owner.
     """
     new = incoming.select(*DAILY_COLUMNS)
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        stored = None
-    if stored is None:
+    touched = _date_year(new).select(DATE_YEAR).distinct()
+    log = _version_log(spark, table_path)
+    if log is None:
         combined = new
     else:
-        touched = _date_year(new).select(DATE_YEAR).distinct()
-        newest = _latest_versions(stored).join(touched, DATE_YEAR, "left_semi")
-        current = stored.join(F.broadcast(newest), [DATE_YEAR, VERSION], "left_semi")
+        newest = _newest(log).join(touched, DATE_YEAR, "left_semi")
+        current = spark.read.parquet(table_path).join(F.broadcast(newest), [DATE_YEAR, VERSION],
+                                                      "left_semi")
         combined = current.select(*DAILY_COLUMNS).unionByName(new)
     merged = _date_year(latest_revisions(combined)).withColumn(VERSION, F.lit(version))
     merged.write.mode("append").partitionBy(DATE_YEAR, VERSION).parquet(table_path)
+    (touched.withColumn(VERSION, F.lit(version)).coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/{VERSION_LOG}"))
