@@ -20,13 +20,18 @@ def _shared_tables() -> str:
     return (SQL_DIR / _SHARED).read_text()
 
 
+def with_shared_tables(body: str) -> str:
+    """A complete statement: ``body`` (one SELECT) over the shared parsed tables."""
+    body = body.rstrip().rstrip(";")
+    return f"WITH {_shared_tables()}\nSELECT * FROM (\n{body}\n) AS result"
+
+
 def check_sql(name: str) -> str:
     """The complete check statement for job ``name``."""
     path = SQL_DIR / f"{name}.sql"
     if not path.exists():
         raise KeyError(f"no check SQL for {name!r}")
-    body = path.read_text().rstrip().rstrip(";")
-    return f"WITH {_shared_tables()}\nSELECT * FROM (\n{body}\n) AS result"
+    return with_shared_tables(path.read_text())
 
 
 def checked_names() -> list[str]:

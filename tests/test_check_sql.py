@@ -44,6 +44,4 @@ def test_larger_archive(spark, data_root, name):
 
 
 def test_every_check_names_a_job():
-    missing = [n for n in checked_names() if n not in JOBS and not n.startswith("streaming_")
-               and n != "ingest_daily_incremental"]
-    assert missing == []
+    assert [n for n in checked_names() if n not in JOBS] == []
