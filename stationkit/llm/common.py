@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationkit.sources.export import new_output_dir
 
@@ -38,6 +41,18 @@ def wrapped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(text_col).cast("binary").alias("_raw"))
 
 
+@F.pandas_udf(T.BinaryType())
+def packed(raws: pd.Series) -> pd.Series:
+    """Compressed texts, for shuffles; null as empty."""
+    pack = zstandard.ZstdCompressor(level=1, write_content_size=True).compress
+    return pd.Series([pack(r or b"") for r in raws], dtype=object)
+
+
+def unpacked(texts: pd.Series) -> list[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [unpack(t) for t in texts]
+
+
 def with_text(rows: DataFrame, columns: list[str], text: Column, text_col: str = "text") -> list[Column]:
     """Select list that restores ``columns`` from ``_row`` with a new text.
 
@@ -66,6 +81,16 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def dealt(slots: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Deal unsigned hashes to shards: each shard that gets some, and their positions in order."""
+    shard = (slots % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    for k in range(shards):
+        if cuts[k] < cuts[k + 1]:
+            yield k, order[cuts[k]:cuts[k + 1]]
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit integers (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationkit.llm.common import chunks, mix64, partitions, stored, with_text, wrapped
+from stationkit.llm.common import chunks, dealt, mix64, partitions, stored, with_text, wrapped
 
 #: Look-ups of one shard that a single task answers; busier shards are copied to several tasks.
 PROBES_PER_TASK = 2_000_000
@@ -86,15 +86,6 @@ class PerfectHash:
                     for p in parts])
 
 
-def _by_shard(slots: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    shard = (slots % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    for k in range(shards):
-        if cuts[k] < cuts[k + 1]:
-            yield k, order[cuts[k]:cuts[k + 1]]
-
-
 def _line_sets(frame: pd.DataFrame, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per chunk of documents: the distinct line hashes of each document, and its key for each."""
     raws = [r or b"" for r in frame["_raw"]]
@@ -110,7 +101,7 @@ def _counted(shards: int, min_chars: int):
             for pairs, _ in _line_sets(frame, min_chars):
                 pairs, counts = np.unique(pairs, return_counts=True)
                 yield pd.DataFrame([(k, pairs[i].tobytes(), counts[i].astype("<i8").tobytes())
-                                    for k, i in _by_shard(pairs["slot"], shards)], columns=["shard", "lines", "counts"])
+                                    for k, i in dealt(pairs["slot"], shards)], columns=["shard", "lines", "counts"])
     return run
 
 
@@ -134,7 +125,7 @@ def _probes(shards: int, min_chars: int, copies: dict[int, int]):
         for frame in frames:
             for pairs, keys in _line_sets(frame, min_chars):
                 yield pd.DataFrame([(k, int(keys[i[0]]) % copies.get(k, 1), pairs[i].tobytes(), keys[i].astype("<i8").tobytes())
-                                    for k, i in _by_shard(pairs["slot"], shards)], columns=["shard", "copy", "lines", "keys"])
+                                    for k, i in dealt(pairs["slot"], shards)], columns=["shard", "copy", "lines", "keys"])
     return run
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.llm import decontamination, line_dedup, pieces, simhash, toxicity
+from stationkit.llm import decontamination, fertility, line_dedup, passages, pieces, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,22 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash of three-word shingles and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), width=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def passage_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words in 50-word passages that an earlier document holds are removed: counts and a digest of the rest."""
+    report = passages.remove_repeated_passages(table(spark, folder, "documents"), width=50)
+    return report.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's word counts, tokenizer measures and whether the quality rules keep it."""
+    verdicts = fertility.quality_verdicts(table(spark, folder, "documents"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", "kept", "lang", "n_tokens", *fertility.MEASURES)
+
+
+def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes in 100-byte strings that start earlier in the corpus are removed: counts and a digest of the rest."""
+    report = substrings.remove_repeated_substrings(table(spark, folder, "documents"), width=100)
+    return report.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
