@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.llm import decontamination, fertility, line_dedup, passages, pieces, simhash, substrings, toxicity
+from stationkit.llm import (
+    decontamination, fertility, html_text, language_model, line_dedup, passages, pieces, simhash, substrings,
+    toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,14 @@ def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes in 100-byte strings that start earlier in the corpus are removed: counts and a digest of the rest."""
     report = substrings.remove_repeated_substrings(table(spark, folder, "documents"), width=100)
     return report.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, learned from six sevenths of the documents."""
+    return language_model.score_documents(table(spark, folder, "documents"), held_out(7, 2))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text and its number of characters."""
+    texts = html_text.extract_main_text(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
