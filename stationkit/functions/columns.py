@@ -45,7 +45,7 @@ def parse_day(text: str | Column) -> Column:
     """``yyyyMMdd`` text to a date; an impossible or malformed day is NULL."""
     c = col_of(text)
     # The length test keeps short or long text from parsing leniently.
-    return F.when(F.length(c) == 8, F.try_to_date(c, "yyyyMMdd"))
+    return F.when((F.length(c) == 8) & ~c.startswith("0000"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def haversine_km(lat1: str | Column, lon1: str | Column,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.functions.columns import country_of
-from stationkit.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, is_bounded
+from stationkit.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
 
@@ -68,24 +68,18 @@ def _country_sums(readings: DataFrame, enriched: DataFrame, element: str,
                   by_year: bool, max_broadcast_rows: int) -> DataFrame:
     """Sum and count of non-NULL values per (year,) country name and code.
 
-    With a proven-small station table, readings are joined map-side and
-    aggregated once. Otherwise they are first reduced to one row per station
-    (and year) with partial aggregation, so only that reduced table is
-    shuffled for the join.
+    Readings are first reduced to one row per station (and year) with partial
+    aggregation, so only that reduced table meets the station table. A
+    station on several lines with the same country counts once.
     """
     sites = (enriched.where(F.col("station_id").isNotNull())
-             .select("station_id", "country_name", "country_code"))
-    values = readings.where(F.col("element") == element)
+             .select("station_id", "country_name", "country_code").distinct())
     keys = (["year"] if by_year else []) + ["country_name", "country_code"]
-    if is_bounded(sites, max_broadcast_rows):
-        joined = values.join(F.broadcast(sites), "station_id", "left")
-        return joined.groupBy(*keys).agg(
-            F.sum("element_value").alias("_sum"),
-            F.count("element_value").alias("_n"))
-    per_station = (values.groupBy("station_id", *(["year"] if by_year else []))
+    per_station = (readings.where(F.col("element") == element)
+                   .groupBy("station_id", *(["year"] if by_year else []))
                    .agg(F.sum("element_value").alias("_sum"),
                         F.count("element_value").alias("_n")))
-    return (per_station.join(sites, "station_id", "left")
+    return (per_station.join(bounded_broadcast(sites, max_broadcast_rows), "station_id", "left")
             .groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
 
 

@@ -148,22 +148,14 @@ def enrich_stations(stations: DataFrame, countries: DataFrame, states: DataFrame
     )
 
 
-def enrich_daily(readings: DataFrame, enriched: DataFrame, limit: int | None = None,
+def enrich_daily(readings: DataFrame, enriched: DataFrame,
                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every reading with all enriched station attributes.
 
     A reading of an unknown station is kept once with NULL attributes. The
     station table is broadcast when its size is proven small, so the
-    readings are joined where they are read, without a shuffle. ``limit``
-    keeps a repeatable preview: the first readings in key order, taken as
-    a top-k before the join.
+    readings are joined where they are read, without a shuffle.
     """
-    if limit is not None:
-        if limit < 0:
-            raise ValueError("limit must not be negative")
-        key = ["station_id", "date", "element", "file_name", "element_value"]
-        rest = [c for c in readings.columns if c not in key]
-        readings = readings.orderBy(*[F.col(c).asc_nulls_first() for c in key + rest]).limit(limit)
     dim = enriched.where(F.col("station_id").isNotNull())
     attrs = [c for c in enriched.columns if c != "station_id"]
     return (readings.join(bounded_broadcast(dim, max_broadcast_rows), "station_id", "left")

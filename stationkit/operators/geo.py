@@ -20,6 +20,10 @@ PAIR_COLUMNS = ["station_id1", "lat1", "lon1", "name1",
                 "station_id2", "lat2", "lon2", "name2", "distance"]
 
 
+#: Tasks that build station pairs, at most; a task may hold several blocks.
+MAX_PAIR_TASKS = 2000
+
+
 def station_pair_distances(stations: DataFrame, country: str = "NZ", min_km: float = 1.0,
                            block_rows: int = 2048) -> DataFrame:
     """Each unordered pair of one country's stations farther apart than ``min_km``.
@@ -46,6 +50,8 @@ def station_pair_distances(stations: DataFrame, country: str = "NZ", min_km: flo
     right = pts.select(F.col("station_id").alias("station_id2"), F.col("latitude").alias("lat2"),
                        F.col("longitude").alias("lon2"), F.col("name").alias("name2"),
                        every.alias("_bl"), block.alias("_br"))
+    # Spark may broadcast the right side, so the left one is dealt out by block pair.
+    left = left.repartition(min(blocks * blocks, MAX_PAIR_TASKS), "_bl", "_br")
     pairs = (left.join(right, ["_bl", "_br"])
              .where(F.col("station_id1") < F.col("station_id2"))
              .withColumn("distance", haversine_km("lat1", "lon1", "lat2", "lon2")))

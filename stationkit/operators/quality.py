@@ -227,12 +227,20 @@ def inventory_from_daily(readings: DataFrame) -> DataFrame:
 
 
 def station_year_coverage(readings: DataFrame) -> DataFrame:
-    """Days reported, distinct elements and readings per station and year."""
+    """Days reported, distinct elements and readings per station and year.
+
+    The days of a year are gathered as bits of six numbers, so that readings
+    needn't be copied for a second distinct count.
+    """
+    day = F.dayofyear("date") - 1
+    bits = [F.bit_or(F.when(F.floor(day / 64) == k, F.call_function("shiftleft", F.lit(1).cast("bigint"), day % 64))
+                     .otherwise(F.lit(0).cast("bigint"))) for k in range(6)]
+    days = sum((F.bit_count(F.col(f"_days{k}")) for k in range(6)), F.lit(0)).cast("bigint")
     return (readings.where(F.col("year").isNotNull())
             .groupBy("station_id", "year")
-            .agg(F.count_distinct("date").alias("n_days"),
-                 F.count_distinct("element").alias("n_elements"),
-                 F.count(F.lit(1)).alias("n_obs")))
+            .agg(F.count_distinct("element").alias("n_elements"),
+                 F.count(F.lit(1)).alias("n_obs"), *[b.alias(f"_days{k}") for k, b in enumerate(bits)])
+            .select("station_id", "year", days.alias("n_days"), "n_elements", "n_obs"))
 
 
 def inventory_mismatch(inventory: DataFrame, readings: DataFrame) -> DataFrame:
@@ -265,6 +273,40 @@ def duplicate_station_ids(stations: DataFrame) -> DataFrame:
             .where(F.col("n_lines") > 1))
 
 
+#: Plausible raw values of each element, ends included.
+VALUE_RANGES = {"PRCP": (0, 20000), "SNOW": (0, 3000), "SNWD": (0, 12000), "TMAX": (-900, 600), "TMIN": (-900, 600)}
+
+
+def element_value_ranges(daily: DataFrame, ranges: dict[str, tuple[float, float]] = VALUE_RANGES) -> DataFrame:
+    """Values below and above their element's plausible range, per station and year file.
+
+    Elements without a range aren't checked. NULL and NaN count as neither.
+    """
+    low = F.create_map(*[F.lit(x) for e, (a, _) in ranges.items() for x in (e, float(a))])
+    high = F.create_map(*[F.lit(x) for e, (_, b) in ranges.items() for x in (e, float(b))])
+    value = F.col("element_value")
+    below, above = value < low[F.col("element")], (value > high[F.col("element")]) & ~F.isnan(value)
+    return (daily.where(F.col("element").isin(list(ranges)) & (below | above))
+            .groupBy("station_id", "file_name", "element")
+            .agg(F.count_if(below).alias("n_below"), F.count_if(above).alias("n_above")))
+
+
+def station_elevation_check(stations: DataFrame, unknown: float = -999.9) -> DataFrame:
+    """Stations of unknown or blank elevation per country, with the country's stations.
+
+    ``stations`` carries ``country_code`` and ``country_name``. A station on
+    several lines counts once in each number that any of its lines fits.
+    """
+    each = (stations.where(F.col("station_id").isNotNull())
+            .groupBy("country_code", "country_name", "station_id")
+            .agg(F.coalesce(F.bool_or(F.col("elevation") == unknown), F.lit(False)).alias("_unknown"),
+                 F.bool_or(F.col("elevation").isNull()).alias("_blank")))
+    return (each.groupBy("country_code", "country_name")
+            .agg(F.count(F.lit(1)).alias("n_stations"), F.count_if("_unknown").alias("n_unknown"),
+                 F.count_if("_blank").alias("n_blank"))
+            .where("n_unknown > 0 or n_blank > 0"))
+
+
 def station_gap_years(readings: DataFrame) -> DataFrame:
     """Years with no reading between a station's first and last year of readings.
 
@@ -315,6 +357,8 @@ __all__ = [
     "daily_sample",
     "daily_validation",
     "duplicate_station_ids",
+    "element_value_ranges",
+    "station_elevation_check",
     "flag_readings",
     "flagged_reading_share",
     "inventory_mismatch",

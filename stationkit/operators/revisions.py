@@ -30,6 +30,9 @@ VERSION_LOG = "_versions"
 def latest_revisions(daily: DataFrame) -> DataFrame:
     """Rows of each key's latest file, exact repeats kept once.
 
+    A file name that isn't ``<year>.csv.gz`` has no place in the order of
+    files, so it fails the query instead of losing its rows.
+
     Skew-safe: exact repeats collapse and the latest file per key is found
     with partial (map-side) aggregation, and the join back is a sort-merge
     join whose skewed partitions adaptive execution can split, so a station
@@ -43,7 +46,8 @@ def latest_revisions(daily: DataFrame) -> DataFrame:
     rows = (daily.groupBy(*others, F.col("element_value").alias("_value"))
             .agg(F.first("element_value").alias("element_value"))
             .select(*DAILY_COLUMNS)
-            .withColumn("_fy", file_year_of("file_name")))
+            .withColumn("_fy", F.coalesce(file_year_of("file_name"), F.raise_error(F.concat(
+                F.lit("no year in file name: "), F.coalesce("file_name", F.lit("NULL")))).cast("int"))))
     latest = rows.groupBy(*KEY).agg(F.max("_fy").alias("_fy"))
     return rows.join(latest, KEY + ["_fy"], "left_semi").select(*DAILY_COLUMNS)
 

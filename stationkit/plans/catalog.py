@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "inventory_mismatch": jobs.inventory_disagreements,
     "flagged_reading_share": jobs.quality_flag_share,
     "duplicate_station_ids": jobs.repeated_station_ids,
+    "element_value_ranges": jobs.implausible_values,
+    "station_elevation_check": jobs.unknown_elevations,
     "station_gap_years": jobs.record_gaps,
     "late_reading_share": jobs.late_share,
     "active_stations_boundary": jobs.active_boundary,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationkit.functions.columns import parse_day
 from stationkit.operators import census, climate, enrich, geo, quality, revisions, stats
+from stationkit.operators.joins import bounded_broadcast
 from stationkit.sources.daily import file_year_of, read_readings, to_readings, write_readings
 from stationkit.sources.export import (
     export_and_count,
@@ -216,7 +217,9 @@ def unpaired_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpaired_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network stations with unpaired temperature days."""
     a = _archive(spark, data_dir)
-    return quality.unpaired_network_stations(quality.unpaired_observations(a.daily), a.stations)
+    members = bounded_broadcast(quality.network_stations(a.stations).select("station_id").distinct())
+    daily = a.daily.join(members, "station_id", "left_semi")
+    return quality.unpaired_network_stations(quality.unpaired_observations(daily), a.stations)
 
 
 def unpaired_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +253,16 @@ def quality_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flagged_reading_share(_archive(spark, data_dir).daily)
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings outside their element's plausible range, per station and year file."""
+    return quality.element_value_ranges(_archive(spark, data_dir).daily)
+
+
+def unknown_elevations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of unknown or blank elevation per country."""
+    return quality.station_elevation_check(geography(spark, data_dir))
+
+
 def repeated_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station ids found on more than one station line."""
     return quality.duplicate_station_ids(_archive(spark, data_dir).stations)

@@ -3,8 +3,7 @@
 Exports are headerless by default, like the archive's own files. A write
 fails when the target folder exists, so an export is never silently
 replaced. ``single_file`` gives one part file for small results; with
-``order_by`` the rows are sorted by a distributed range sort first and
-only the final write is a single task.
+``order_by`` the one writing task sorts them.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +58,13 @@ def write_csv(df: DataFrame, path: str, *, header: bool = False, single_file: bo
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
     out = df
-    if order_by:
-        out = out.orderBy(*order_by)
     if single_file:
-        # coalesce keeps the range-sorted partitions in order; repartition(1)
-        # would not promise that.
-        out = out.coalesce(1)
+        # Sorted after the move: merged partitions keep no promised order.
+        out = out.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    elif order_by:
+        out = out.orderBy(*order_by)
     out.write.mode(mode).option("header", header).csv(path)
 
 
@@ -85,9 +86,12 @@ def rows_per_file(spark: SparkSession, path: str) -> DataFrame:
 
     Hidden files (``_SUCCESS``, checksums) are not data and are not read.
     """
-    return (spark.read.text(path)
-            .groupBy(F.col("_metadata.file_name").alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+    lines = spark.read.text(path)
+    # An empty file gives no line, so the names come from the file list.
+    names = spark.createDataFrame([(unquote(f.rsplit("/", 1)[-1]),) for f in lines.inputFiles()], "file_name string")
+    counts = (lines.groupBy(F.col("_metadata.file_name").alias("file_name"))
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    return names.join(counts, "file_name", "left").select("file_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def export_and_count(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

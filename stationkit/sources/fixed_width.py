@@ -92,10 +92,16 @@ def parse_fixed_width(lines: DataFrame, layout: tuple[Field, ...],
     cols = []
     for f in layout:
         text = fixed_slice(line_col, f.start, f.length)
-        cols.append((text if f.dtype == "string" else text.try_cast(f.dtype)).alias(f.name))
+        # try_cast also takes forms such as 1.5D, NaN and 0x1p3, which no file means as numbers.
+        number = F.when(text.rlike(NUMBER), text.try_cast(f.dtype))
+        cols.append((text if f.dtype == "string" else number).alias(f.name))
     return lines.select(*cols)
 
 
+#: A decimal number, with an exponent if need be.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def read_fixed_width(spark: SparkSession, path: str, layout: tuple[Field, ...]) -> DataFrame:
     """Scan a fixed-width text file (or folder of them) and parse it."""
     return parse_fixed_width(spark.read.text(path), layout, "value")

@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.functions.columns import parse_day
 from stationkit.operators.joins import bounded_broadcast
 from stationkit.sources.daily import FILE_YEAR, daily_file_stream, file_year_of, to_readings
 
@@ -71,35 +70,21 @@ def element_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- unpaired temperature days -------------------------------------------------------------
 
-def unpaired_day_changes(daily: DataFrame, present: str = "TMIN", absent: str = "TMAX",
-                         lateness: str | None = None) -> DataFrame:
+def unpaired_day_changes(daily: DataFrame, present: str = "TMIN", absent: str = "TMAX") -> DataFrame:
     """Per station-day, whether a ``present`` and an ``absent`` row have been seen.
 
-    A later file's ``absent`` row flips a day that looked unpaired. By
-    default state is kept for every station-day, which is exact however late
-    a reading arrives. With ``lateness`` (such as ``"1100 days"``) the day is
-    also an event-time watermark: state for days older than the newest day
-    seen minus ``lateness`` is dropped, which bounds the state, and the
-    result stays exact as long as no reading arrives later than that.
-    Readings with impossible dates have no event time and are left out in
-    that mode.
+    A later file's ``absent`` row flips a day that looked unpaired. State is
+    kept for every station-day, which is exact however late a reading
+    arrives.
     """
-    rows = daily.where(F.col("element").isin(present, absent))
-    keys = ["station_id", "date"]
-    if lateness is not None:
-        day = F.to_timestamp(parse_day("date"))
-        rows = rows.withColumn("_day", day).where(F.col("_day").isNotNull()).withWatermark("_day", lateness)
-        keys = ["station_id", "_day", "date"]
-    return (rows.groupBy(*keys)
+    return (daily.where(F.col("element").isin(present, absent))
+            .groupBy("station_id", "date")
             .agg(F.max(F.col("element") == present).alias("has_present"),
-                 F.max(F.col("element") == absent).alias("has_absent"))
-            .drop("_day"))
+                 F.max(F.col("element") == absent).alias("has_absent")))
 
 
-def run_unpaired_days(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                      lateness: str | None = None) -> None:
-    changes = unpaired_day_changes(daily_file_stream(spark, source), lateness=lateness)
-    run_change_log(changes, table_path, checkpoint)
+def run_unpaired_days(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
+    run_change_log(unpaired_day_changes(daily_file_stream(spark, source)), table_path, checkpoint)
 
 
 def unpaired_days(spark: SparkSession, table_path: str) -> DataFrame:
@@ -116,7 +101,7 @@ def country_year_changes(daily: DataFrame, enriched: DataFrame, element: str = "
     size is proven small; unknown stations form the NULL country group.
     """
     sites = (enriched.where(F.col("station_id").isNotNull())
-             .select("station_id", "country_name", "country_code"))
+             .select("station_id", "country_name", "country_code").distinct())
     values = to_readings(daily).where(F.col("element") == element)
     return (values.join(bounded_broadcast(sites), "station_id", "left")
             .groupBy("year", "country_name", "country_code")

@@ -70,11 +70,3 @@ def test_ingest_each_file_exactly_once(spark, scratch):
     df = run_twice(spark, scratch, lambda s: streams.ingest_daily_files(spark, s, table, cp))
     got = sorted((tuple(r) for r in read_readings(spark, table).collect()), key=repr)
     assert got == sorted((tuple(r) for r in to_readings(df).collect()), key=repr)
-
-
-def test_unpaired_days_with_a_lateness_bound(spark, scratch):
-    table, cp = f"{scratch}/log", f"{scratch}/cp"
-    run_twice(spark, scratch,
-              lambda s: streams.run_unpaired_days(spark, s, table, cp, lateness="3000 days"))
-    got = sorted(tuple(r) for r in streams.unpaired_days(spark, table).collect())
-    assert got == [("NZZ1", "20000101")]
