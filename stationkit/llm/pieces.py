@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Stretches that a Python worker remembers, besides as many older ones that it keeps while they recur.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 #: Log probability that writing one byte by itself costs beyond the rarest piece.
 BYTE_PENALTY = 10.0
 
@@ -58,19 +58,24 @@ class Segmenter:
     def __init__(self, pieces: list[str | int | None], scores: list[float]):
         self.pieces, self.scores = pieces, scores
         #: What matches: id and score of each piece, and None for a text that only begins one.
-        self.edges: dict[str, tuple[int, float] | None] = {}
+        self.edges: dict[str, tuple[tuple[int, ...], float] | None] = {}
         for i, p in enumerate(pieces):
             if isinstance(p, str):
                 for n in range(1, len(p)):
                     self.edges.setdefault(p[:n])
-                self.edges[p] = i, scores[i]
+                self.edges[p] = (i,), scores[i]
         self.bytes = {p: i for i, p in enumerate(pieces) if isinstance(p, int)}
         self.longest = max(map(len, self.edges), default=1)
         if any(SPACE in p.lstrip(SPACE) for p in self.edges):
             raise ValueError("a piece holds a space after another character")
-        self.inside = set("".join(p for p in self.edges if len(p) > 1))
-        self.stretches = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if "\n" not in self.inside
-                                    else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        long = [p for p in self.edges if len(p) > 1]
+        inside = set("".join(long))
+        # A stretch may also end between a letter and a sign that follows no letter in any piece.
+        after = {b for p in long for a, b in zip(p, p[1:]) if a.isalpha()}
+        signs = "".join(re.escape(c) for c in ".,;:!?%&*$#|" if c not in after)
+        self.stretches = re.compile((rf"{SPACE}*[^\W\d_]++(?=[{signs}])|" if signs else "")
+                                    + (f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if "\n" not in inside
+                                       else f"{SPACE}*[^{SPACE}]+|{SPACE}+"))
         self.memory: dict[str, tuple[bytes, float, float]] = {}
         self.older: dict[str, tuple[bytes, float, float]] = {}
 
@@ -90,13 +95,13 @@ class Segmenter:
                 if piece == 0:
                     break
                 if piece:
-                    into[end].append((start, (piece[0],), piece[1]))
+                    into[end].append((start, piece))
                     if base + piece[1] > best[end]:
                         best[end] = base + piece[1]
             if not known.get(stretch[start]):
-                ids, score = self._spelled(stretch[start])
-                into[start + 1].append((start, ids, score))
-                best[start + 1] = max(best[start + 1], base + score)
+                piece = self._spelled(stretch[start])
+                into[start + 1].append((start, piece))
+                best[start + 1] = max(best[start + 1], base + piece[1])
         out, count = [], 0
         heap: list = [(-best[size], 0, size, 0.0, None)]
         while heap and len(out) < n:
@@ -108,7 +113,7 @@ class Segmenter:
                     path = path[1]
                 out.append((-cost, ids))
                 continue
-            for start, own, score in into[at]:
+            for start, (own, score) in into[at]:
                 count += 1
                 heapq.heappush(heap, (-(best[start] + score + behind), count, start, score + behind, (own, path)))
         return out
