@@ -2,9 +2,10 @@
 
 Each job takes a ``SparkSession`` and the archive folder, reads the tables
 it needs, and returns the result as a lazy DataFrame. Jobs whose purpose
-includes storing or exporting a table write it to a fresh folder below the
-session's shared folder (``spark.checkpoint.dir``); small results they reuse
-are checkpointed there, which also cuts the lineage.
+includes storing or exporting a table write it below the folder that the
+session setting ``stationkit.output.dir`` names, or without it to a fresh
+folder below the shared folder (``spark.checkpoint.dir``). Small results they
+reuse are checkpointed in the shared folder, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from stationkit.operators.joins import bounded_broadcast
 from stationkit.sources.daily import file_year_of, read_readings, to_readings, write_readings
 from stationkit.sources.export import (
     export_and_count,
-    new_output_dir,
     read_export,
+    result_dir,
     shared_dir,
     write_csv,
 )
@@ -43,8 +44,8 @@ def _archive(spark: SparkSession, data_dir: str) -> Archive:
 # --- parsing -------------------------------------------------------------------------------
 
 def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder in the shared folder and read it back."""
-    path = new_output_dir(spark, name)
+    """Write ``df`` as Parquet to its result folder and read it back."""
+    path = result_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -71,7 +72,7 @@ def parsed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings with parsed dates, stored partitioned by file year."""
-    path = new_output_dir(spark, "readings")
+    path = result_dir(spark, "readings")
     write_readings(_archive(spark, data_dir).readings, path)
     return read_readings(spark, path)
 
@@ -122,7 +123,7 @@ def stored_enriched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _archive(spark, data_dir)
     built = enrich.enrich_stations(a.stations, a.countries, a.states, a.inventory)
     enriched = _store(spark, built, "enriched_stations")
-    write_csv(enriched, new_output_dir(spark, "enriched_stations_csv"), single_file=True,
+    write_csv(enriched, result_dir(spark, "enriched_stations_csv"), single_file=True,
               order_by=["station_id"])
     return enriched
 
@@ -173,7 +174,7 @@ def validated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     the file name and the reasons.
     """
     a = _archive(spark, data_dir)
-    path = new_output_dir(spark, "validated_readings")
+    path = result_dir(spark, "validated_readings")
     flagged = quality.flag_readings(a.daily, a.stations)
     status = F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
     day = parse_day("date")
@@ -336,7 +337,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise distances of the focus country's stations, exported as one CSV file."""
     pairs = _pairs(spark, data_dir).checkpoint(eager=True)
-    write_csv(pairs, new_output_dir(spark, "station_pairs"), single_file=True,
+    write_csv(pairs, result_dir(spark, "station_pairs"), single_file=True,
               order_by=["station_id1", "station_id2"])
     return pairs
 
@@ -361,7 +362,7 @@ def _temps(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_country_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus country's TMIN/TMAX readings, exported as headerless CSV."""
     temps = _temps(spark, data_dir).checkpoint(eager=True)
-    write_csv(temps, new_output_dir(spark, "country_temperatures"))
+    write_csv(temps, result_dir(spark, "country_temperatures"))
     return temps
 
 
@@ -409,7 +410,7 @@ def country_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def exported_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-year means, exported wettest first as one headerless CSV file."""
     pcy = country_year_means(spark, data_dir)
-    write_csv(pcy, new_output_dir(spark, "country_year_precipitation"), single_file=True,
+    write_csv(pcy, result_dir(spark, "country_year_precipitation"), single_file=True,
               order_by=[F.desc_nulls_last("avg_prcp"), F.asc_nulls_first("year"),
                         F.asc_nulls_first("country_code"), F.asc_nulls_first("country_name")])
     return pcy
@@ -417,7 +418,7 @@ def exported_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reloaded_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the country-year means and read them back by position with types."""
-    path = new_output_dir(spark, "country_year_precipitation")
+    path = result_dir(spark, "country_year_reload")
     write_csv(country_year_means(spark, data_dir), path, single_file=True)
     return read_export(spark, path, COUNTRY_YEAR_SCHEMA)
 
@@ -431,7 +432,7 @@ def country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total precipitation per country, exported as one headerless CSV file."""
     a = _archive(spark, data_dir)
     totals = climate.total_precipitation_by_country(a.readings, a.enriched).checkpoint(eager=True)
-    write_csv(totals, new_output_dir(spark, "country_totals"), single_file=True,
+    write_csv(totals, result_dir(spark, "country_totals"), single_file=True,
               order_by=[F.desc_nulls_last("cumu_rain"), F.asc_nulls_first("country_code")])
     return totals
 
@@ -488,7 +489,7 @@ def _trimmed_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_country_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-country mean of trimmed yearly means, exported as CSV with a header."""
     out = _trimmed_country(spark, data_dir).checkpoint(eager=True)
-    write_csv(out, new_output_dir(spark, "trimmed_country_precipitation"), header=True,
+    write_csv(out, result_dir(spark, "trimmed_country_precipitation"), header=True,
               single_file=True, order_by=[F.desc_nulls_last("avg_prcp"),
                                           F.asc_nulls_first("country_code")])
     return out
@@ -521,7 +522,7 @@ def raw_precipitation_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the focus country's temperatures and count the lines of each file written."""
-    return export_and_count(spark, _temps(spark, data_dir), new_output_dir(spark, "country_temperatures"))
+    return export_and_count(spark, _temps(spark, data_dir), result_dir(spark, "counted_temperatures"))
 
 
 # --- revisions -----------------------------------------------------------------------------
@@ -533,7 +534,7 @@ def upserted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     list of file names is bounded by the number of years in the archive.
     """
     a = _archive(spark, data_dir)
-    table = new_output_dir(spark, "current_readings")
+    table = result_dir(spark, "current_readings")
     names = [r[0] for r in a.daily.select("file_name").distinct().orderBy("file_name").collect()]
     for name in names:
         revisions.merge_into_table(spark, table, a.daily.where(F.col("file_name") == name))

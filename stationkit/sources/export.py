@@ -8,6 +8,7 @@ replaced. ``single_file`` gives one part file for small results; with
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -19,6 +20,9 @@ from pyspark.sql import types as T
 
 # Exports never replace existing files.
 WRITE_MODES = ("errorifexists", "error", "append", "ignore")
+# Session setting naming the folder for stored and exported results.
+OUTPUT_DIR_CONF = "stationkit.output.dir"
+log = logging.getLogger("stationkit")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,6 +51,20 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def result_dir(spark: SparkSession, name: str) -> str:
+    """The folder for a table that a job stores for its user.
+
+    The session setting ``stationkit.output.dir`` names the parent folder;
+    a result that is already there is never replaced, its write fails.
+    Without the setting, each run gets a fresh folder in the shared folder.
+    The path is logged either way.
+    """
+    parent = spark.conf.get(OUTPUT_DIR_CONF, None)
+    path = f"{parent.rstrip('/')}/{name}" if parent else new_output_dir(spark, name)
+    log.info("%s is stored in %s", name, path)
+    return path
+
+
 def write_csv(df: DataFrame, path: str, *, header: bool = False, single_file: bool = False,
               order_by: Sequence[str | Column] | None = None,
               mode: str = "errorifexists") -> None:
