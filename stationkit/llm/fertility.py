@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.llm.common import stored
+from stationkit.operators.joins import bounded_broadcast
 
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +30,8 @@ MEASURES = ("chars_per_token", "partial_share", "entropy")
 REACH = 3.0
 #: Documents that a band needs; languages and lengths with fewer reject nothing.
 LEAST_GROUP = 20
+#: Bands, of some 200 bytes each, that may be broadcast.
+MAX_BROADCAST_BANDS = 100_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -122,7 +125,9 @@ def judge(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GR
         "size", F.floor(2 * F.log2(F.greatest("n_tokens", F.lit(1)))))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 2000).alias(m + "_q") for m in MEASURES]
     bands = rows.where(~F.col("base_failed")).groupBy("lang", "size").agg(F.count("*").alias("n"), *quartiles)
-    rows = rows.join(bands.where(F.col("n") >= least_group), ["lang", "size"], "left")
+    bands = stored(bands.where(F.col("n") >= least_group), "token-bands")
+    # One language and length may hold most rows, so they stay where they are if the bands are few.
+    rows = rows.join(bounded_broadcast(bands, MAX_BROADCAST_BANDS), ["lang", "size"], "left")
     fits = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(m + "_q")[i] for i in range(3))
