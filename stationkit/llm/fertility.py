@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.llm.common import stored
+from stationkit.llm.simhash import fingerprint
 from stationkit.operators.joins import bounded_broadcast
 
 #: How the vocabulary splits a text before merging bytes.
@@ -28,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MEASURES = ("chars_per_token", "partial_share", "entropy")
 #: How many interquartile ranges beyond the quartiles a measure may lie.
 REACH = 3.0
-#: Documents that a band needs; languages and lengths with fewer reject nothing.
+#: Different texts that a band needs; languages and lengths with fewer reject nothing.
 LEAST_GROUP = 20
 #: Bands, of some 200 bytes each, that may be broadcast.
 MAX_BROADCAST_BANDS = 100_000
@@ -87,16 +88,18 @@ def _is_partial(token: bytes) -> bool:
 
 def measure(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
             lang_col: str = "lang") -> DataFrame:
-    """Counts and tokenizer measures of every row; null texts count as empty."""
+    """Counts, tokenizer measures and SimHash fingerprint of every row; null texts count as empty."""
     ranks = load_ranks(vocabulary)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         partial = np.zeros(max(ranks.values()) + 1)
         partial[[rank for token, rank in ranks.items() if _is_partial(token)]] = 1
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", *MEASURES]
+        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", *MEASURES,
+                 "fingerprint"]
         for frame in frames:
-            rows = [text_counts(t or "") + _measures(encoding, partial, t or "") for t in frame["text"]]
+            rows = [text_counts(t or "") + _measures(encoding, partial, t or "") + (fingerprint((t or "").encode()),)
+                    for t in frame["text"]]
             out = pd.DataFrame(rows, columns=names)
             out.insert(0, "doc_id", frame["doc_id"].astype("Int64").to_numpy())
             out.insert(1, "lang", frame["lang"].to_numpy())
@@ -105,7 +108,8 @@ def measure(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang")).mapInPandas(
         run, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-             "n_repeat_words long, n_tokens long, chars_per_token double, partial_share double, entropy double")
+             "n_repeat_words long, n_tokens long, chars_per_token double, partial_share double, entropy double, "
+             "fingerprint long")
 
 
 def _base_failed() -> Column:
@@ -115,16 +119,20 @@ def _base_failed() -> Column:
 def judge(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GROUP) -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to the rows of :func:`measure`.
 
-    The bands come from the quartiles over all rows of a language whose
+    The bands come from the quartiles over the texts of a language whose
     number of tokens has the same power of the root of two, without those
-    that the counts already rule out. Quartiles count as at least a hundredth
+    that the counts already rule out. Texts with one fingerprint, which are
+    copies or nearly so, count once there, so that a text can't set the band
+    by being repeated; each row is judged all the same. Quartiles count as at least a hundredth
     of the median (and 0.005) apart, so that nearly equal texts don't reject
     each other.
     """
     rows = measured.withColumn("base_failed", _base_failed()).withColumn(
         "size", F.floor(2 * F.log2(F.greatest("n_tokens", F.lit(1)))))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 2000).alias(m + "_q") for m in MEASURES]
-    bands = rows.where(~F.col("base_failed")).groupBy("lang", "size").agg(F.count("*").alias("n"), *quartiles)
+    texts = (rows.where(~F.col("base_failed")).groupBy("lang", "size", "fingerprint")
+             .agg(F.min(F.struct(*MEASURES)).alias("one")).select("lang", "size", "one.*"))
+    bands = texts.groupBy("lang", "size").agg(F.count("*").alias("n"), *quartiles)
     bands = stored(bands.where(F.col("n") >= least_group), "token-bands")
     # One language and length may hold most rows, so they stay where they are if the bands are few.
     rows = rows.join(bounded_broadcast(bands, MAX_BROADCAST_BANDS), ["lang", "size"], "left")
@@ -136,7 +144,7 @@ def judge(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GR
         above = F.lit(True) if m == "entropy" else F.col(m) <= high + room
         below = F.lit(True) if m == "partial_share" else F.col(m) >= low - room
         fits = fits & F.coalesce(above & below, F.lit(True))
-    return rows.withColumn("kept", ~F.col("base_failed") & fits).drop(*[m + "_q" for m in MEASURES], "n", "size")
+    return rows.withColumn("kept", ~F.col("base_failed") & fits).drop(*[m + "_q" for m in MEASURES], "n", "size", "fingerprint")
 
 
 def quality_verdicts(docs: DataFrame, vocabulary: str | None = None, reach: float = REACH, id_col: str = "doc_id",

@@ -32,7 +32,8 @@ MAX_BITS = 2
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
-def _fingerprint(raw: bytes, width: int) -> int:
+def fingerprint(raw: bytes, width: int = 3) -> int:
+    """The fingerprint of a text in UTF-8, as a signed integer; see :func:`simhash`."""
     words = raw.lower().split()  # of bytes: ASCII letters and white space only
     if not words:
         return 0
@@ -59,7 +60,7 @@ def simhash(text: Column, width: int = 3) -> Column:
     """
     @F.pandas_udf("long")
     def of(raws: pd.Series) -> pd.Series:
-        return pd.Series([_fingerprint(r or b"", width) for r in raws], dtype="int64")
+        return pd.Series([fingerprint(r or b"", width) for r in raws], dtype="int64")
     return of(text.cast("binary"))
 
 
