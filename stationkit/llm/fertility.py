@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MEASURES = ("chars_per_token", "partial_share", "entropy")
 #: How many interquartile ranges beyond the quartiles a measure may lie.
 REACH = 3.0
-#: Different texts that a band needs; languages and lengths with fewer reject nothing.
+#: Different texts that a band needs; rows with fewer like them are judged by a wider band.
 LEAST_GROUP = 20
+#: Bands from narrow to wide: the column that their texts share, if any, and how many sizes they
+#: reach to either side (None: all).
+WIDENING = (("lang", 0), ("lang", 1), ("lang", 3), ("lang", None), ("script", 1), ("script", 3), ("script", None),
+            (None, 1), (None, None))
 #: Bands, of some 200 bytes each, that may be broadcast.
 MAX_BROADCAST_BANDS = 100_000
 SYMBOLS = "#*$%&|<>"
@@ -63,6 +69,22 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
             repeated_words(words))
 
 
+@cache
+def _letter_script(letter: str) -> str:
+    return unicodedata.name(letter, "").split(" ")[0]
+
+
+def script(text: str) -> str:
+    """The script of most letters of a text, as Unicode names begin with it; empty without letters."""
+    if text.isascii():
+        return "LATIN" if any(map(str.isalpha, text)) else ""
+    counts = Counter()
+    for letter, n in Counter(text).items():
+        if letter.isalpha():
+            counts[_letter_script(letter)] += n
+    return max(sorted(counts), key=counts.get, default="")
+
+
 def _measures(encoding: tiktoken.Encoding, partial: np.ndarray, text: str) -> tuple[int, float, float, float]:
     tokens = np.array(encoding.encode_ordinary(text))
     if not len(tokens):
@@ -88,7 +110,7 @@ def _is_partial(token: bytes) -> bool:
 
 def measure(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
             lang_col: str = "lang") -> DataFrame:
-    """Counts, tokenizer measures and SimHash fingerprint of every row; null texts count as empty."""
+    """Counts, tokenizer measures, SimHash fingerprint and script of every row; null texts count as empty."""
     ranks = load_ranks(vocabulary)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,9 +118,9 @@ def measure(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
         partial = np.zeros(max(ranks.values()) + 1)
         partial[[rank for token, rank in ranks.items() if _is_partial(token)]] = 1
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", *MEASURES,
-                 "fingerprint"]
+                 "fingerprint", "script"]
         for frame in frames:
-            rows = [text_counts(t or "") + _measures(encoding, partial, t or "") + (fingerprint((t or "").encode()),)
+            rows = [text_counts(t or "") + _measures(encoding, partial, t or "") + (fingerprint((t or "").encode()), script(t or ""))
                     for t in frame["text"]]
             out = pd.DataFrame(rows, columns=names)
             out.insert(0, "doc_id", frame["doc_id"].astype("Int64").to_numpy())
@@ -109,13 +131,23 @@ def measure(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_i
                        F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang")).mapInPandas(
         run, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
              "n_repeat_words long, n_tokens long, chars_per_token double, partial_share double, entropy double, "
-             "fingerprint long")
+             "fingerprint long, script string")
 
 
 def _base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
+def _band_keys(around: bool) -> Column:
+    """The bands of :data:`WIDENING` that a row belongs to, one a row; with ``around``, all that it counts for."""
+    keys = []
+    for level, (shared, reach) in enumerate(WIDENING):
+        for step in range(-reach, reach + 1) if around and reach else [0]:
+            keys.append(F.struct(F.lit(level).alias("level"), (F.col(shared) if shared else F.lit("")).alias("shared"),
+                                 (F.lit(-1).cast("long") if reach is None else F.col("size") + step).alias("middle")))
+    return F.explode(F.array(*keys)).alias("band")
+
+
 def judge(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GROUP) -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to the rows of :func:`measure`.
 
@@ -123,19 +155,25 @@ def judge(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GR
     number of tokens has the same power of the root of two, without those
     that the counts already rule out. Texts with one fingerprint, which are
     copies or nearly so, count once there, so that a text can't set the band
-    by being repeated; each row is judged all the same. Quartiles count as at least a hundredth
+    by being repeated; each row is judged all the same. Where fewer than
+    ``least_group`` texts are left, the narrowest wider band with enough
+    decides: neighbouring lengths, the whole language, its script, all rows.
+    Only a corpus with fewer texts in all rejects none by measure. Quartiles count as at least a hundredth
     of the median (and 0.005) apart, so that nearly equal texts don't reject
     each other.
     """
     rows = measured.withColumn("base_failed", _base_failed()).withColumn(
         "size", F.floor(2 * F.log2(F.greatest("n_tokens", F.lit(1)))))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 2000).alias(m + "_q") for m in MEASURES]
-    texts = (rows.where(~F.col("base_failed")).groupBy("lang", "size", "fingerprint")
-             .agg(F.min(F.struct(*MEASURES)).alias("one")).select("lang", "size", "one.*"))
-    bands = texts.groupBy("lang", "size").agg(F.count("*").alias("n"), *quartiles)
-    bands = stored(bands.where(F.col("n") >= least_group), "token-bands")
+    usable, kind = rows.where(~F.col("base_failed")), ["lang", "script", "size"]
+    texts = usable.groupBy(*kind, "fingerprint").agg(F.min(F.struct(*MEASURES)).alias("one"))
+    bands = (texts.select("one.*", _band_keys(around=True)).groupBy("band").agg(F.count("*").alias("n"), *quartiles)
+             .where(F.col("n") >= least_group))
+    narrowest = F.min_by(F.struct(*[m + "_q" for m in MEASURES]), F.col("band.level")).alias("own")
+    bands = stored(usable.select(*kind).distinct().select(*kind, _band_keys(around=False)).join(bands, "band")
+                   .groupBy(*kind).agg(narrowest).select(*kind, "own.*"), "token-bands")
     # One language and length may hold most rows, so they stay where they are if the bands are few.
-    rows = rows.join(bounded_broadcast(bands, MAX_BROADCAST_BANDS), ["lang", "size"], "left")
+    rows = rows.join(bounded_broadcast(bands, MAX_BROADCAST_BANDS), kind, "left")
     fits = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(m + "_q")[i] for i in range(3))
@@ -144,7 +182,7 @@ def judge(measured: DataFrame, reach: float = REACH, least_group: int = LEAST_GR
         above = F.lit(True) if m == "entropy" else F.col(m) <= high + room
         below = F.lit(True) if m == "partial_share" else F.col(m) >= low - room
         fits = fits & F.coalesce(above & below, F.lit(True))
-    return rows.withColumn("kept", ~F.col("base_failed") & fits).drop(*[m + "_q" for m in MEASURES], "n", "size", "fingerprint")
+    return rows.withColumn("kept", ~F.col("base_failed") & fits).drop(*[m + "_q" for m in MEASURES], "script", "size", "fingerprint")
 
 
 def quality_verdicts(docs: DataFrame, vocabulary: str | None = None, reach: float = REACH, id_col: str = "doc_id",
