@@ -137,11 +137,12 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, width: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``doc_id, row_key, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, row_key, fingerprint, component_id, component`` for every row of ``docs``.
 
     Documents whose fingerprints lie at most ``max_bits`` apart, directly or
     through a chain of others, share a component, named by its smallest
-    ``doc_id`` (null if it has none). Empty and null texts have fingerprint
+    ``doc_id`` (null if it has none). ``component`` is one of its fingerprints
+    and tells groups apart even if ids are missing or repeated. Empty and null texts have fingerprint
     zero and are linked like any other. An empty table gives an empty result.
     """
     prints = stored(docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"),
@@ -151,8 +152,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, max_bits: int = MAX_B
                .join(groups, "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     named = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(classes.join(named, "component").select("fingerprint", "component_id"), "fingerprint") \
-        .select("doc_id", "row_key", "fingerprint", "component_id")
+    return prints.join(classes.join(named, "component").select("fingerprint", "component_id", "component"), "fingerprint") \
+        .select("doc_id", "row_key", "fingerprint", "component_id", "component")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id",
@@ -163,7 +164,7 @@ def keep_one_per_group(docs: DataFrame, width: int = 3, max_bits: int = MAX_BITS
     is repeated, one copy stays.
     """
     groups = near_duplicate_groups(docs, width, max_bits, id_col, text_col)
-    chosen = groups.groupBy("component_id").agg(
+    chosen = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("_key")).select("_key")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                        row_key(id_col, text_col).alias("_key"))

@@ -123,6 +123,14 @@ def test_simhash_groups_match_all_pairs(docs, rows, pairs_up_to, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
 
 
+def test_unrelated_rows_without_ids_or_with_one_id_all_stay(spark):
+    texts = ["a river runs past the old mill", "seven ships left the harbour at dawn", "snow fell on the quiet northern town",
+             "the baker opens long before the sun"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[0]), (6, texts[2])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:4])
+
+
 def test_near_links_find_every_planted_pair(spark):
     draw = np.random.default_rng(5)
     base = draw.integers(-2**63, 2**63 - 1, 300)
