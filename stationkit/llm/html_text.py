@@ -161,7 +161,7 @@ def _nearest(url: str | None, around: list) -> list[int]:
 def main_text(page: str, other: list[int]) -> str:
     """The main text of a page, given the line hashes of its neighbour."""
     lines = page_lines(page)
-    if any(article for _, article, _ in lines):
+    if any(article and not furniture for _, article, furniture in lines):
         return " ".join(text for text, article, furniture in lines if article and not furniture)
     shared = shared_lines(_hashes(lines), other)
     return " ".join(text for i, (text, _, furniture) in enumerate(lines) if not furniture and i not in shared)
@@ -177,8 +177,9 @@ def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text`` for every row of ``pages``.
 
-    A page with an article or main element gives that element's lines
-    without the furniture in it. Any other page gives the lines that are no
+    A page with an article or main element outside furniture gives that
+    element's lines without the furniture in it. Any other page, such as one
+    whose only articles are readers' comments, gives the lines that are no
     furniture and that its neighbour doesn't share. Character references are
     decoded, white space becomes one space, and lines are joined by one
     space. A null or empty page gives an empty text; a page that is alone on

@@ -25,3 +25,9 @@ def test_main_text(spark):
     assert len(found) == len(rows)
     assert texts == {1: "A & B One bold line two Same words", 2: "Words of page one", 3: "Words of page two",
                      4: "Site name Words of page three All rights", 5: "", 6: ""}
+
+
+def test_articles_within_furniture_do_not_hide_the_text():
+    page = "<div>Long story</div><section class=comments><article>Nice!</article></section><div>Site name</div>"
+    shared = html_text._hashes(html_text.page_lines("<div>Site name</div>"))
+    assert html_text.main_text(page, shared) == "Long story"
