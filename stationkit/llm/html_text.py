@@ -14,6 +14,8 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate
 from os.path import commonprefix
 from urllib.parse import urlsplit
 
@@ -36,17 +38,67 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 RAW = frozenset("script style template noscript iframe svg textarea title".split())
 #: Elements that hold page furniture.
 FURNITURE = RAW | frozenset("head nav header footer aside form button select dialog menu".split())
-#: Words in a class, id or role that mark furniture.
+#: Names in a class, id or role that mark furniture, whole or as the last word.
 MARKS = frozenset("nav navigation navbar menu header masthead footer contentinfo sidebar complementary aside notice notices cookie "
                   "cookies consent banner ad ads advert adverts advertisement sponsored promo comment comments replies form "
                   "search subscribe newsletter share social related breadcrumb breadcrumbs pagination popup modal".split())
+#: Marks of sections in which each entry may be an article of its own.
+REMARKS = frozenset(["comment", "comments", "replies"])
+#: Words before a mark that tell of a layout, as in has-sidebar.
+LAYOUT = frozenset("has with without no is hide show".split())
 ARTICLE = frozenset(["article", "main"])
 
 
+def _marks(attributes: str) -> set[str]:
+    """The furniture marks among an element's classes, id and role."""
+    found = set()
+    for names in _NAMES.findall(attributes):
+        for name in "".join(names).lower().split():
+            *before, last = re.split(r"[_-]+", name.split("--")[0])  # what follows -- names a variant
+            if last in MARKS and not LAYOUT & set(before):
+                found.add(last)
+    return found
+
+
+@dataclass
+class _Section:
+    """An element that only its names mark as furniture: its lines, and which articles it holds."""
+
+    start: int
+    remarks: bool
+    end: int | None = None
+    holds: frozenset[str] = frozenset()
+
+
+def _settled(lines: list[tuple[str, bool, bool]], sections: list[_Section]) -> list[tuple[str, bool, bool]]:
+    """The lines, with those of marked sections as furniture.
+
+    A section that holds the main element, or an article and half of the
+    page's text, is the page's frame and no furniture, whatever its name.
+    Readers' remarks may be long, and are articles themselves.
+    """
+    def covered(chosen: list[_Section]) -> list[bool]:
+        steps = [0] * (len(lines) + 1)
+        for section in chosen:
+            steps[section.start] += 1
+            steps[len(lines) if section.end is None else section.end] -= 1
+        return [n > 0 for n in accumulate(steps[:-1])]
+
+    plain = [s for s in sections if not s.holds or s.remarks and "main" not in s.holds]
+    sums = [0, *accumulate(0 if furniture or within else len(text)
+                           for (text, _, furniture), within in zip(lines, covered(plain)))]
+    for section in sections:
+        if section.holds and not section.remarks and "main" not in section.holds:
+            if 2 * (sums[len(lines) if section.end is None else section.end] - sums[section.start]) < sums[-1]:
+                plain.append(section)
+    return [(text, article, furniture or within) for (text, article, furniture), within in zip(lines, covered(plain))]
+
+
 def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     """The lines of a page in order, each with whether it lies in an article and in furniture."""
     out, words = [], []
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, _Section | None]] = []
+    sections: list[_Section] = []
     article = furniture = False
     at = 0
 
@@ -61,7 +113,7 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
         words.append(page[at:tag.start() if tag else len(page)])
         if not tag:
             close()
-            return out
+            return _settled(out, sections) if sections else out
         at = tag.end()
         name = (tag[2] or tag[5] or "").lower()
         if not name:
@@ -71,18 +123,29 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
         if tag[1] or tag[4]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
-                    _, article, furniture = stack[depth]
+                    _, article, furniture, _ = stack[depth]
+                    for *_, section in stack[depth:]:
+                        if section:
+                            section.end = len(out)
                     del stack[depth:]
                     break
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            stack.append((name, article, furniture))
+            section = None
+            if name not in INLINE and name not in FURNITURE | ARTICLE and name not in ("html", "body"):
+                marks = _marks(tag[3] or tag[6] or "")
+                if marks:
+                    section = _Section(len(out), bool(marks & REMARKS))
+                    sections.append(section)
+            stack.append((name, article, furniture, section))
             if name in ARTICLE:
                 article = True
-            named = _NAMES.findall(tag[3] or tag[6] or "") if name not in INLINE and name not in ("html", "body") else ()
-            if name in FURNITURE or any(MARKS & set(re.split(r"[\s_-]+", "".join(n).lower())) for n in named):
+                for *_, around in stack:
+                    if around:
+                        around.holds |= {name}
+            if name in FURNITURE:
                 furniture = True
 
 

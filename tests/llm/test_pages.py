@@ -31,3 +31,12 @@ def test_articles_within_furniture_do_not_hide_the_text():
     page = "<div>Long story</div><section class=comments><article>Nice!</article></section><div>Site name</div>"
     shared = html_text._hashes(html_text.page_lines("<div>Site name</div>"))
     assert html_text.main_text(page, shared) == "Long story"
+
+
+def test_names_of_layouts_do_not_mark_furniture():
+    for page in ("<article class='post has-sidebar'>Story</article>", "<div class='site with-sidebar'><article>Story</article></div>",
+                 "<div class='right-sidebar'><article>Story</article><div class=sidebar>Links</div></div>",
+                 "<div id=banner><main>Story</main></div><p>A longer line of other words</p>",
+                 "<article>Story</article><div class='left sidebar'><article>Tip</article></div>",
+                 "<article>Story<div class='site-footer'>Foot</div></article><div class=comments><article>I liked it</article></div>"):
+        assert html_text.main_text(page, []) == "Story"
