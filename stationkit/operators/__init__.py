@@ -1,5 +1,7 @@
 """Analyses over the archive tables: each is a function from DataFrames to a DataFrame."""
 
-from stationkit.operators import census, climate, enrich, geo, joins, quality, ranking, stats
+from stationkit.operators import (
+    census, climate, enrich, geo, joins, missing_maxima, neighbours, normals, quality, ranking, station_days, stats)
 
-__all__ = ["census", "climate", "enrich", "geo", "joins", "quality", "ranking", "stats"]
+__all__ = ["census", "climate", "enrich", "geo", "joins", "missing_maxima", "neighbours", "normals", "quality", "ranking",
+           "station_days", "stats"]

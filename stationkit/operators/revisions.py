@@ -16,7 +16,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationkit.sources.daily import DAILY_COLUMNS, file_year_of
@@ -27,6 +27,15 @@ VERSION = "version"
 VERSION_LOG = "_versions"
 
 
+def file_order() -> Column:
+    """The year of a row's file, by which later files replace earlier ones.
+
+    Fails the query for a file name without a year.
+    """
+    unknown = F.concat(F.lit("no year in file name: "), F.coalesce("file_name", F.lit("NULL")))
+    return F.coalesce(file_year_of("file_name"), F.raise_error(unknown).cast("int"))
+
+
 def latest_revisions(daily: DataFrame) -> DataFrame:
     """Rows of each key's latest file, exact repeats kept once.
 
@@ -46,8 +55,7 @@ def latest_revisions(daily: DataFrame) -> DataFrame:
     rows = (daily.groupBy(*others, F.col("element_value").alias("_value"))
             .agg(F.first("element_value").alias("element_value"))
             .select(*DAILY_COLUMNS)
-            .withColumn("_fy", F.coalesce(file_year_of("file_name"), F.raise_error(F.concat(
-                F.lit("no year in file name: "), F.coalesce("file_name", F.lit("NULL")))).cast("int"))))
+            .withColumn("_fy", file_order()))
     latest = rows.groupBy(*KEY).agg(F.max("_fy").alias("_fy"))
     return rows.join(latest, KEY + ["_fy"], "left_semi").select(*DAILY_COLUMNS)
 

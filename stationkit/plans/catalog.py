@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationkit.plans import jobs
+from stationkit.plans import climate_jobs, jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,4 +85,20 @@ JOBS: dict[str, Job] = {
     "approx_raw_precipitation_quartiles": jobs.raw_precipitation_quartiles,
     "export_row_counts": jobs.export_line_counts,
     "reload_export": jobs.reloaded_country_year,
+    "station_days": climate_jobs.stored_station_days,
+    "monthly_station_climate": climate_jobs.monthly_climate,
+    "station_normals": climate_jobs.climate_normals,
+    "country_temperature_anomalies": climate_jobs.country_anomalies,
+    "global_temperature_anomalies": climate_jobs.world_anomalies,
+    "climate_zones": climate_jobs.koeppen_groups,
+    "precipitation_grid": climate_jobs.gridded_precipitation,
+    "station_records": climate_jobs.records,
+    "longest_dry_spells": climate_jobs.dry_spells,
+    "heat_waves": climate_jobs.warm_spells,
+    "climate_extremes": climate_jobs.yearly_extremes,
+    "rainfall_return_levels": climate_jobs.return_levels,
+    "neighbour_temperature_bias": climate_jobs.neighbour_bias,
+    "station_breaks": climate_jobs.temperature_breaks,
+    "estimate_missing_maxima": climate_jobs.estimated_maxima,
+    "export_results": jobs.exported_results,
 }

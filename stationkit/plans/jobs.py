@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from stationkit.functions.columns import parse_day
 from stationkit.operators import census, climate, enrich, geo, quality, revisions, stats
 from stationkit.operators.joins import bounded_broadcast
-from stationkit.sources.daily import file_year_of, read_readings, to_readings, write_readings
+from stationkit.sources.daily import DAILY_COLUMNS, file_year_of, read_readings, to_readings, write_readings
 from stationkit.sources.export import (
+    OUTPUT_DIR_CONF,
+    Export,
     export_and_count,
+    export_results,
+    new_output_dir,
     read_export,
     result_dir,
     shared_dir,
@@ -336,10 +340,9 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise distances of the focus country's stations, exported as one CSV file."""
-    pairs = _pairs(spark, data_dir).checkpoint(eager=True)
-    write_csv(pairs, result_dir(spark, "station_pairs"), single_file=True,
-              order_by=["station_id1", "station_id2"])
-    return pairs
+    pairs, path = _pairs(spark, data_dir), result_dir(spark, "station_pairs")
+    write_csv(pairs, path, single_file=True, order_by=["station_id1", "station_id2"])
+    return read_export(spark, path, pairs.schema)
 
 
 def ranked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,9 +364,9 @@ def _temps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_country_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus country's TMIN/TMAX readings, exported as headerless CSV."""
-    temps = _temps(spark, data_dir).checkpoint(eager=True)
-    write_csv(temps, result_dir(spark, "country_temperatures"))
-    return temps
+    temps, path = _temps(spark, data_dir), result_dir(spark, "country_temperatures")
+    write_csv(temps, path)
+    return read_export(spark, path, temps.schema)
 
 
 def yearly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,6 +523,38 @@ def raw_precipitation_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- exports -------------------------------------------------------------------------------
 
+def exported_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the result files of the analysis and the rejected readings below the user's folder.
+
+    Small tables go to one sorted file each. Rejected readings carry their
+    reasons, joined by semicolons. The folder is that of
+    ``stationkit.output.dir``, or a fresh one below the shared folder.
+    """
+    a = _archive(spark, data_dir)
+    enriched = a.enriched
+    by_year = climate.precipitation_by_country_year(a.readings, enriched).checkpoint(eager=True)
+    trimmed = stats.trim_outliers(by_year, "avg_prcp", 0.0, None, FENCE_K)
+    rejected = (quality.flag_readings(a.daily, a.stations).where(F.size("reasons") > 0)
+                .select(*DAILY_COLUMNS, F.array_join("reasons", ";").alias("reasons")))
+    results = {
+        "enrich_stations": Export(enriched, ["station_id"]),
+        "stations_per_country": Export(census.stations_per_country(enriched, a.countries), ["country_code"]),
+        "stations_per_state": Export(census.stations_per_state(a.stations, a.states), ["state_code"]),
+        "station_pair_distances": Export(geo.station_pair_distances(a.stations, FOCUS_COUNTRY, 1.0),
+                                         ["station_id1", "station_id2"]),
+        "country_temperatures": Export(climate.country_temperatures(a.readings, enriched, FOCUS_COUNTRY)),
+        "precipitation_by_country_year": Export(by_year, [F.desc_nulls_last("avg_prcp"), "year", "country_code"]),
+        "total_precipitation_by_country": Export(climate.total_precipitation_by_country(a.readings, enriched),
+                                                 [F.desc_nulls_last("cumu_rain"), "country_code"]),
+        "trimmed_country_precipitation": Export(
+            stats.group_mean(trimmed, ["country_code", "country_name"], "avg_prcp", "avg_prcp"),
+            [F.desc_nulls_last("avg_prcp"), "country_code"], header=True),
+        "rejected_readings": Export(rejected),
+    }
+    folder = spark.conf.get(OUTPUT_DIR_CONF, None) or new_output_dir(spark, "results")
+    return export_results(spark, results, folder)
+
+
 def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the focus country's temperatures and count the lines of each file written."""
     return export_and_count(spark, _temps(spark, data_dir), result_dir(spark, "counted_temperatures"))

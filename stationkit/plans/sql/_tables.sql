@@ -107,4 +107,55 @@ countries AS (
   JOIN (SELECT station_id, min(date) AS first_date, count(*) AS n_days FROM unpaired GROUP BY station_id) u
     ON u.station_id = s.station_id
   WHERE s.gsn_flag = 'GSN' OR s.hcn_crn_flag IN ('HCN', 'CRN')
+), current_readings AS (
+  SELECT station_id, pd AS date, element, element_value, quality_flag
+  FROM (
+    SELECT *, max(file_name) OVER (PARTITION BY station_id, date, element) AS last_file,
+           CASE WHEN length(date) = 8 THEN CAST(try_strptime(date, '%Y%m%d') AS DATE) END AS pd
+    FROM (SELECT DISTINCT * FROM daily)
+  )
+  WHERE file_name = last_file
+), station_days AS (
+  SELECT station_id, date, CAST(year(date) AS INTEGER) AS year,
+         avg(element_value) FILTER (WHERE element = 'PRCP') AS prcp, avg(element_value) FILTER (WHERE element = 'SNOW') AS snow,
+         avg(element_value) FILTER (WHERE element = 'SNWD') AS snwd, avg(element_value) FILTER (WHERE element = 'TMAX') AS tmax,
+         avg(element_value) FILTER (WHERE element = 'TMIN') AS tmin
+  FROM current_readings
+  WHERE date IS NOT NULL AND coalesce(trim(quality_flag), '') = ''
+    AND ((element = 'PRCP' AND element_value BETWEEN 0 AND 20000) OR (element = 'SNOW' AND element_value BETWEEN 0 AND 3000)
+         OR (element = 'SNWD' AND element_value BETWEEN 0 AND 12000) OR (element IN ('TMAX', 'TMIN') AND element_value BETWEEN -900 AND 600))
+  GROUP BY station_id, date
+), monthly_climate AS (
+  SELECT station_id, year, CAST(month(date) AS INTEGER) AS month, sum(prcp) AS prcp_total, count(prcp) AS n_prcp_days,
+         sum(snow) AS snow_total, max(snwd) AS snwd_max, avg(tmax) AS tmax_mean, count(tmax) AS n_tmax_days,
+         avg(tmin) AS tmin_mean, count(tmin) AS n_tmin_days
+  FROM station_days GROUP BY ALL
+), normals AS (
+  SELECT station_id, month, avg(tmax_mean) AS tmax_normal, count(tmax_mean) AS n_tmax_years, avg(tmin_mean) AS tmin_normal,
+         count(tmin_mean) AS n_tmin_years, avg(prcp_total / nullif(n_prcp_days, 0)) AS prcp_normal, count(prcp_total) AS n_prcp_years
+  FROM monthly_climate WHERE year BETWEEN 1991 AND 2020 GROUP BY station_id, month
+), anomalies AS (
+  SELECT m.station_id, m.year, m.month, (tmax_mean + tmin_mean) / 2 - (tmax_normal + tmin_normal) / 2 AS anomaly
+  FROM monthly_climate m JOIN normals n ON n.station_id = m.station_id AND n.month = m.month
+  WHERE (tmax_mean + tmin_mean) + (tmax_normal + tmin_normal) IS NOT NULL
+), places AS (
+  SELECT DISTINCT station_id, latitude, longitude FROM stations
+  WHERE station_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+), neighbour_bias AS (
+  SELECT station_id, year, count(*) AS n_days, avg(own - others) AS mean_difference
+  FROM (
+    SELECT d.station_id, d.date, d.year, any_value(d.tmax) AS own, avg(o.tmax) AS others
+    FROM station_days d
+    JOIN (
+      SELECT DISTINCT a.station_id, b.station_id AS neighbour_id
+      FROM places a JOIN places b ON a.station_id <> b.station_id
+      WHERE 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+              + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) <= 100
+    ) near ON near.station_id = d.station_id
+    JOIN station_days o ON o.station_id = near.neighbour_id AND o.date = d.date
+    WHERE d.tmax IS NOT NULL AND o.tmax IS NOT NULL
+    GROUP BY d.station_id, d.date, d.year
+  )
+  GROUP BY station_id, year
 )

@@ -12,8 +12,10 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,7 +85,9 @@ def write_csv(df: DataFrame, path: str, *, header: bool = False, single_file: bo
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
-    out.write.mode(mode).option("header", header).csv(path)
+    # Spaces around a value are part of it.
+    (out.write.mode(mode).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -116,3 +120,41 @@ def export_and_count(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Write ``df`` as headerless CSV to a new folder and count its lines per file."""
     write_csv(df, path)
     return rows_per_file(spark, path)
+
+
+class Export(NamedTuple):
+    """A result to export. With ``order_by`` it is written as one file in that order."""
+
+    rows: DataFrame
+    order_by: Sequence[str | Column] = ()
+    header: bool = False
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage Spark can read."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
+    return True
+
+
+def export_results(spark: SparkSession, results: dict[str, Export], folder: str) -> DataFrame:
+    """Write each result as CSV to its own folder below ``folder``: ``result, n_rows, path``.
+
+    Nothing is written if any of these folders is there already. The rows are
+    counted in what was written, without the header.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in results}
+    taken = [path for path in paths.values() if path_exists(spark, path)]
+    if taken:
+        raise FileExistsError(f"nothing was written, as these folders exist: {', '.join(taken)}")
+    report = []
+    for name, result in results.items():
+        write_csv(result.rows, paths[name], header=result.header, single_file=bool(result.order_by), order_by=result.order_by)
+        written = read_export(spark, paths[name], result.rows.schema, result.header)
+        report.append((name, written.count(), paths[name]))
+        log.info("%s: %s rows in %s", *report[-1])
+    return spark.createDataFrame(report, "result string, n_rows bigint, path string")

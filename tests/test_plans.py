@@ -11,7 +11,8 @@ WRITES = {"parse_countries", "parse_states", "parse_stations", "parse_inventory"
           "enrich_stations", "daily_validation", "upsert_daily_revisions", "station_pair_distances",
           "country_temperatures", "precipitation_by_country_year", "total_precipitation_by_country",
           "trimmed_country_precipitation", "export_row_counts", "reload_export", "nearest_station",
-          "closest_station_pairs"}
+          "closest_station_pairs", "export_results", "precipitation_grid", "global_temperature_anomalies",
+          "estimate_missing_maxima"}
 
 
 def plan_of(df) -> str:
