@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationkit.llm import (
-    decontamination, fertility, html_text, language_model, line_dedup, passages, pieces, simhash, substrings,
-    toxicity)
+    decontamination, fertility, hard_negatives, html_text, language_model, line_dedup, passages, pieces, simhash, substrings,
+    toxicity, warc, whitening)
+from stationkit.sources.export import new_output_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +92,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's main text and its number of characters."""
     texts = html_text.extract_main_text(table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to a web archive and read back, with its payload's size, digest and the page it revisits."""
+    path = new_output_dir(spark, "captures")
+    warc.write_captures(table(spark, folder, "pages"), path)
+    found = warc.captures(warc.read_records(spark, path, payloads=False))
+    revisited = F.regexp_extract("refers_to", r":(\d+):response>$", 1).try_cast("long")
+    return found.select(F.element_at("metadata", F.lit("page-id")).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", revisited.alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's 32 strongest whitened components; a deviation beyond 64 bits is null."""
+    rows = whitening.whiten(table(spark, folder, "embeddings"), n_components=32)
+    return rows.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+                       "explained", "identity_error")
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; the labels of every seventh are wrong on purpose, as noise."""
+    rows = table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
