@@ -59,11 +59,17 @@ def _pieces(item: str, errors: int) -> Iterator[tuple[str, int]]:
         yield item[a:b], a
 
 
+def _is_whole(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a part of the text."""
+    return not (start and text[start - 1:start + 1].isalnum() or end < len(text) and text[end - 1:end + 1].isalnum())
+
+
 class Finder:
-    """Searches texts for a set of items, each with its own error budget."""
+    """Searches texts for a set of items, each with its own error budget; short ones only as they are, in whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(i, t, int(len(t) * error_rate) if len(t) >= min_chars else 0) for i, t in items]
         where = defaultdict(list)
         for n, (_, text, errors) in enumerate(self.items):
             for piece, start in _pieces(text, errors):
@@ -87,6 +93,8 @@ class Finder:
                 if found.get(n) == 0 or (n, at) in tried:
                     continue
                 tried.add((n, at))
+                if len(item) < self.min_chars and not _is_whole(text, at, at + len(item)):
+                    continue
                 part = text[max(0, at - errors):at + len(item) + errors]
                 distance = 0 if item in part else best_distance(item, part)
                 if distance <= min(errors, found.get(n, errors)):
@@ -94,9 +102,9 @@ class Finder:
         return found
 
 
-def _search(items: list[tuple[int, str]], error_rate: float):
+def _search(items: list[tuple[int, str]], error_rate: float, min_chars: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = Finder(items, error_rate)
+        finder = Finder(items, error_rate, min_chars)
         for frame in frames:
             yield pd.DataFrame([(doc, key, finder.items[n][0], distance)
                                 for doc, key, text in zip(frame["doc_id"], frame["row_key"], frame["text"]) if text
@@ -113,14 +121,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.
     space. An item of ``n`` characters is found where at most
     ``error_rate * n`` edits turn it into a part of the document;
     ``distance`` is the least number. Items of fewer than ``min_chars``
-    characters, null ones included, say too little to prove a leak and are
-    not searched for. The benchmark (``item_id, text``) is a stated query
+    characters say too little to allow for edits: they are found only as they
+    are and where no word goes on at their ends. Null and blank items are
+    found nowhere. The benchmark (``item_id, text``) is a stated query
     set: it is read in blocks of bounded size, each searched in all
     documents. Documents without text have no hits; a repeated row has its
     own.
     """
     squeezed = F.trim(F.regexp_replace("text", r"\s+", " "))
-    usable = benchmark.select("item_id", squeezed.alias("text")).where(F.length("text") >= min_chars)
+    usable = benchmark.select("item_id", squeezed.alias("text")).where(F.length("text") > 0)
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS) or 1
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), row_key(id_col, text_col).alias("row_key"),
@@ -129,7 +138,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.
     for block in range(blocks):
         own = usable.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         items = [(r["item_id"], plain(r["text"])) for r in own.distinct().collect()]
-        hits = source.mapInPandas(_search(items, error_rate), "doc_id long, row_key long, item_id long, distance int")
+        hits = source.mapInPandas(_search(items, error_rate, min_chars), "doc_id long, row_key long, item_id long, distance int")
         out = hits if out is None else out.union(hits)
     return out
 
