@@ -13,9 +13,11 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -116,7 +118,10 @@ class Lexicon:
                         spared.append((start, end))
                     else:
                         best[start] = max(weight, best.get(start, -math.inf))
-        return sum(w for s, w in best.items() if not any(a <= s <= b for a, b in spared)), words
+        # The furthest end of all exceptions that start no later than a match tells whether one covers it.
+        spared.sort()
+        starts, ends = [a for a, _ in spared], list(accumulate((b for _, b in spared), max))
+        return sum(w for s, w in best.items() if not (k := bisect_right(starts, s)) or ends[k - 1] < s), words
 
     def score(self, text: str) -> float:
         """0 to 1; a text without matches gets the same low score at any length."""
