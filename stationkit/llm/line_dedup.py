@@ -184,7 +184,9 @@ def _measured(docs: DataFrame, min_docs: int, min_chars: int, id_col: str, text_
              .groupBy("shard", "copy").cogroup(spread.groupBy("shard", "copy"))
              .applyInPandas(_answer(min_docs), "_key long, _line binary")
              .groupBy("_key").agg(F.collect_set("_line").alias("_drop")))
-    return rows.join(drops, "_key", "left").withColumn("_cut", _cut(min_chars)("_raw", "_drop"))
+    # The text moves once, inside its row.
+    raw = F.col("_row").getField(text_col).cast("binary")
+    return rows.drop("_raw").join(drops, "_key", "left").withColumn("_cut", _cut(min_chars)(raw, "_drop"))
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, id_col: str = "doc_id",

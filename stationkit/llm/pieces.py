@@ -15,7 +15,8 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Stretches that a Python worker remembers, besides as many older ones that it keeps while they recur.
-REMEMBERED = 500_000
+#: Bytes, roughly, of the stretches that a Python worker remembers from one text to the next.
+REMEMBERED = 96 << 20
 #: Log probability that writing one byte by itself costs beyond the rarest piece.
 BYTE_PENALTY = 10.0
 
@@ -64,8 +65,14 @@ class Segmenter:
                 for n in range(1, len(p)):
                     self.edges.setdefault(p[:n])
                 self.edges[p] = (i,), scores[i]
+        #: The same by the ends of pieces, for reading backwards.
+        self.ends: dict[str, tuple[tuple[int, ...], float] | None] = {}
+        for p, piece in self.edges.items():
+            if piece:
+                for n in range(1, len(p)):
+                    self.ends.setdefault(p[-n:])
+                self.ends[p] = piece
         self.bytes = {p: i for i, p in enumerate(pieces) if isinstance(p, int)}
-        self.longest = max(map(len, self.edges), default=1)
         if any(SPACE in p.lstrip(SPACE) for p in self.edges):
             raise ValueError("a piece holds a space after another character")
         long = [p for p in self.edges if len(p) > 1]
@@ -76,77 +83,115 @@ class Segmenter:
         self.stretches = re.compile((rf"{SPACE}*[^\W\d_]++(?=[{signs}])|" if signs else "")
                                     + (f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n" if "\n" not in inside
                                        else f"{SPACE}*[^{SPACE}]+|{SPACE}+"))
-        self.memory: dict[str, tuple[bytes, float, float]] = {}
-        self.older: dict[str, tuple[bytes, float, float]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with an empty memory of stretches: each one's number, and by number what was found for it."""
+        self.memory: dict[str, int] = {}
+        self.remembered = 0
+        self.ids, self.ends_at = array("i"), array("q", [0])
+        self.totals, self.margins = array("d"), array("d")
 
     def _spelled(self, char: str) -> tuple[tuple[int, ...], float]:
         ids = tuple(self.bytes[b] for b in char.encode())
         return ids, sum(self.scores[i] for i in ids)
 
     def search(self, stretch: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of a short text without break points, with their scores."""
-        size, known = len(stretch), self.edges
-        into: list[list] = [[] for _ in range(size + 1)]
+        """The ``n`` best segmentations of a text without break points, with their scores.
+
+        A position is left for good once it was taken ``n`` times, as no better
+        way from there to the end is left. Equally good ways are followed
+        nearest to the start first. So the work grows with the text's length,
+        however many segmentations tie.
+        """
+        size, known = len(stretch), self.edges.get
         best = [0.0] + [-math.inf] * size
         for start in range(size):
-            base = best[start]
-            for end in range(start + 1, size + 1):
-                piece = known.get(stretch[start:end], 0)
-                if piece == 0:
+            base, end = best[start], start + 1
+            piece = known(stretch[start], 0)
+            if not piece:
+                best[end] = max(best[end], base + self._spelled(stretch[start])[1])
+            while piece != 0:
+                if piece and base + piece[1] > best[end]:
+                    best[end] = base + piece[1]
+                end += 1
+                if end > size:
                     break
-                if piece:
-                    into[end].append((start, piece))
-                    if base + piece[1] > best[end]:
-                        best[end] = base + piece[1]
-            if not known.get(stretch[start]):
-                piece = self._spelled(stretch[start])
-                into[start + 1].append((start, piece))
-                best[start + 1] = max(best[start + 1], base + piece[1])
-        out, count = [], 0
-        heap: list = [(-best[size], 0, size, 0.0, None)]
-        while heap and len(out) < n:
-            cost, _, at, behind, path = heapq.heappop(heap)
+                piece = known(stretch[start:end], 0)
+        out: list[tuple[float, list[int]]] = []
+        taken: dict[int, int] = {}
+        count, ending, push, pop = 0, self.ends.get, heapq.heappush, heapq.heappop
+        # Costs are compared without their last digits, where equal ways differ by rounding.
+        heap: list = [(0.0, size, 0, 0.0, None)]
+        while heap:
+            _, at, _, behind, path = pop(heap)
+            times = taken.get(at, 0)
+            if times == n:
+                continue
+            taken[at] = times + 1
             if not at:
                 ids: list[int] = []
                 while path:
                     ids += path[0]
                     path = path[1]
-                out.append((-cost, ids))
+                out.append((behind, ids))
+                if len(out) == n:
+                    break
                 continue
-            for start, (own, score) in into[at]:
+            for start in range(at - 1, -1, -1):
+                piece = ending(stretch[start:at], 0)
+                if not piece:
+                    if start == at - 1 and not known(stretch[start]):
+                        piece = self._spelled(stretch[start])
+                    elif piece == 0:
+                        break
+                    else:
+                        continue
                 count += 1
-                heapq.heappush(heap, (-(best[start] + score + behind), count, start, score + behind, (own, path)))
-        return out
+                total = piece[1] + behind
+                push(heap, (round(-best[start] - total, 6), start, count, total, (piece[0], path)))
+        return sorted(out, key=lambda found: -found[0])
 
     def _stretches(self, text: str) -> Iterator[str]:
         """Parts whose segmentations don't depend on each other. A literal piece mark is spelled in bytes."""
         return self.stretches.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def _best(self, stretch: str) -> tuple[bytes, float, float]:
-        """Ids (as 32-bit integers), score and margin of one stretch; remembered."""
-        found = self.older.get(stretch)
-        if not found:
-            both = self.search(stretch, 2)
-            found = (np.array(both[0][1], "<i4").tobytes(), both[0][0],
-                     both[0][0] - both[1][0] if len(both) > 1 else math.inf)
-        if len(self.memory) >= REMEMBERED:
-            self.older, self.memory = self.memory, {}
-        if len(stretch) < 100:
-            self.memory[stretch] = found
-        return found
+    def _remember(self, stretch: str | None, ids: Sequence[int], score: float, margin: float) -> int:
+        number = len(self.totals)
+        self.ids.extend(ids)
+        self.ends_at.append(len(self.ids))
+        self.totals.append(score)
+        self.margins.append(margin)
+        if stretch is not None:
+            self.memory[stretch] = number
+        self.remembered += 150 + 2 * len(stretch or "") + 4 * len(ids)
+        return number
+
+    def _best(self, stretch: str) -> int:
+        """Search a stretch and remember its best segmentation and the lead over the second best."""
+        both = self.search(stretch, 2)
+        return self._remember(stretch, both[0][1], both[0][0], both[0][0] - both[1][0] if len(both) > 1 else math.inf)
 
     def encode(self, text: str) -> tuple[np.ndarray, float, float]:
         """Piece ids of the best segmentation, its log probability, and how far the second best lies behind."""
-        found = []
+        if self.remembered > REMEMBERED:
+            self.forget()
+        found: list[int] = []
+        known = self.memory.get
         for k, part in enumerate(text.split(SPACE)):
             if k:
-                ids, score = self._spelled(SPACE)
-                found.append((np.array(ids, "<i4").tobytes(), score, math.inf))
-            found += [self.memory.get(stretch) or self._best(stretch) for stretch in self._stretches(part)]
+                found.append(self._remember(None, *self._spelled(SPACE), math.inf))
+            for stretch in self._stretches(part):
+                number = known(stretch)
+                found.append(self._best(stretch) if number is None else number)
         if not found:
             return np.array([], "<i4"), 0.0, math.inf
-        ids, scores, margins = zip(*found)
-        return np.frombuffer(b"".join(ids), "<i4"), math.fsum(scores), min(margins)
+        at = np.array(found)
+        # Views for this call only, as the arrays can't grow while they are looked at.
+        ends, ids = np.frombuffer(self.ends_at, np.int64), np.frombuffer(self.ids, np.int32)
+        sizes = ends[at + 1] - ends[at]
+        places = np.repeat(ends[at + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        return ids[places], math.fsum(np.frombuffer(self.totals)[at]), float(np.frombuffer(self.margins)[at].min())
 
     def nbest(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a whole text with their log probabilities, best first."""
