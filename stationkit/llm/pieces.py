@@ -16,6 +16,7 @@ import math
 import os
 import re
 from array import array
+from bisect import insort
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Bytes, roughly, of the stretches that a Python worker remembers from one text to the next.
-REMEMBERED = 96 << 20
+REMEMBERED = 128 << 20
+#: Stretches up to this length keep a list of all their pieces while they are searched.
+LISTED_CHARS = 1000
 #: Log probability that writing one byte by itself costs beyond the rarest piece.
 BYTE_PENALTY = 10.0
 
@@ -96,39 +99,52 @@ class Segmenter:
         ids = tuple(self.bytes[b] for b in char.encode())
         return ids, sum(self.scores[i] for i in ids)
 
+    def _ending(self, stretch: str, at: int) -> Iterator[tuple[int, tuple[tuple[int, ...], float]]]:
+        """The start of each piece that ends at a position, and the piece."""
+        for start in range(at - 1, -1, -1):
+            piece = self.ends.get(stretch[start:at], 0)
+            if start == at - 1 and not self.edges.get(stretch[start]):
+                yield start, self._spelled(stretch[start])
+            elif piece:
+                yield start, piece
+            if piece == 0:
+                break
+
     def search(self, stretch: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a text without break points, with their scores.
 
-        A position is left for good once it was taken ``n`` times, as no better
-        way from there to the end is left. Equally good ways are followed
-        nearest to the start first. So the work grows with the text's length,
-        however many segmentations tie.
+        Each open way back from the end stands for segmentations of its own,
+        the best of which costs exactly what the search expects. So only as
+        many ways stay open as results are still to come, and the work grows
+        with the text's length, however many segmentations tie.
         """
         size, known = len(stretch), self.edges.get
         best = [0.0] + [-math.inf] * size
+        # The pieces that end at each position; of a long stretch they are read again when asked for.
+        into: list[list] | None = [[] for _ in range(size + 1)] if size <= LISTED_CHARS else None
         for start in range(size):
             base, end = best[start], start + 1
             piece = known(stretch[start], 0)
             if not piece:
-                best[end] = max(best[end], base + self._spelled(stretch[start])[1])
+                spelled = self._spelled(stretch[start])
+                best[end] = max(best[end], base + spelled[1])
+                if into:
+                    into[end].append((start, spelled))
             while piece != 0:
-                if piece and base + piece[1] > best[end]:
-                    best[end] = base + piece[1]
+                if piece:
+                    if base + piece[1] > best[end]:
+                        best[end] = base + piece[1]
+                    if into:
+                        into[end].append((start, piece))
                 end += 1
                 if end > size:
                     break
                 piece = known(stretch[start:end], 0)
         out: list[tuple[float, list[int]]] = []
-        taken: dict[int, int] = {}
-        count, ending, push, pop = 0, self.ends.get, heapq.heappush, heapq.heappop
-        # Costs are compared without their last digits, where equal ways differ by rounding.
-        heap: list = [(0.0, size, 0, 0.0, None)]
-        while heap:
-            _, at, _, behind, path = pop(heap)
-            times = taken.get(at, 0)
-            if times == n:
-                continue
-            taken[at] = times + 1
+        count = 0
+        ways: list = [(0.0, 0, size, 0.0, None)]
+        while ways:
+            _, _, at, behind, path = ways.pop(0)
             if not at:
                 ids: list[int] = []
                 while path:
@@ -138,18 +154,20 @@ class Segmenter:
                 if len(out) == n:
                     break
                 continue
-            for start in range(at - 1, -1, -1):
-                piece = ending(stretch[start:at], 0)
-                if not piece:
-                    if start == at - 1 and not known(stretch[start]):
-                        piece = self._spelled(stretch[start])
-                    elif piece == 0:
-                        break
-                    else:
-                        continue
-                count += 1
+            free = n - len(out) - len(ways)
+            worst = math.inf if free > 0 else ways[-1][0]
+            for start, piece in into[at] if into else self._ending(stretch, at):
                 total = piece[1] + behind
-                push(heap, (round(-best[start] - total, 6), start, count, total, (piece[0], path)))
+                cost = -best[start] - total
+                if cost < worst:
+                    count += 1
+                    insort(ways, (cost, count, start, total, (piece[0], path)))
+                    free -= 1
+                    if free <= 0:
+                        if free < 0:
+                            ways.pop()
+                            free = 0
+                        worst = ways[-1][0]
         return sorted(out, key=lambda found: -found[0])
 
     def _stretches(self, text: str) -> Iterator[str]:
