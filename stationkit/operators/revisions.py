@@ -5,26 +5,20 @@ revised readings in later year files, so the current value of a key is
 whatever its latest file says. :func:`latest_revisions` states that rule
 as a pure function; it does not depend on the order files arrive in, and
 applying it again to its own output changes nothing, so merging a file
-twice is harmless. :func:`merge_into_table` applies it incrementally to a
-stored table, writing new versions of only the date-year partitions a new
-file touches.
+twice is harmless. :func:`merge_into_table` adds arriving files to a stored
+table, and :func:`read_current` applies the rule to it.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationkit.sources.daily import DAILY_COLUMNS, file_year_of
+from stationkit.sources.daily import DAILY_COLUMNS, FILE_YEAR, file_year_of
+from stationkit.sources.export import path_exists
 
 KEY = ["station_id", "date", "element"]
 DATE_YEAR = "date_year"
-VERSION = "version"
-VERSION_LOG = "_versions"
 
 
 def file_order() -> Column:
@@ -60,65 +54,30 @@ def latest_revisions(daily: DataFrame) -> DataFrame:
     return rows.join(latest, KEY + ["_fy"], "left_semi").select(*DAILY_COLUMNS)
 
 
-def _date_year(df: DataFrame) -> DataFrame:
-    # The year text of the date: every row of a key shares it, even when the
-    # date itself is impossible, so a key never spans two partitions.
-    return df.withColumn(DATE_YEAR, F.substring("date", 1, 4))
-
-
-def _version_log(spark: SparkSession, table_path: str) -> DataFrame | None:
-    # One small row per date year and version a merge completed. The folder
-    # name starts with an underscore, so reads of the data ignore it.
-    try:
-        return spark.read.parquet(f"{table_path}/{VERSION_LOG}")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-
-
-def _newest(log: DataFrame) -> DataFrame:
-    return log.groupBy(DATE_YEAR).agg(F.max(VERSION).alias(VERSION))
-
-
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-readings table in the daily column layout.
+    """The current readings of a table that :func:`merge_into_table` keeps, in the daily column layout.
 
-    Each date year is read from its newest completed version only, as named
-    by the version log; other versions are pruned before any file is read.
+    All rows of a key share the year in their date, so a filter on
+    ``date_year`` added to a read of the table's folder finds whole keys.
     """
-    log = _version_log(spark, table_path)
-    if log is None:
-        raise ValueError(f"{table_path} holds no merged readings")
-    stored = spark.read.parquet(table_path)
-    newest = F.broadcast(_newest(log))
-    return stored.join(newest, [DATE_YEAR, VERSION], "left_semi").select(*DAILY_COLUMNS)
+    return latest_revisions(spark.read.parquet(table_path))
 
 
 def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> None:
-    """Merge newly arrived daily rows into the current-readings table at ``table_path``.
-
-    The table holds the daily columns partitioned by date year and version,
-    plus a small version log. A merge reads the newest version of only the
-    date years the new rows touch, applies :func:`latest_revisions`, appends
-    the result as a new version of those years, and then records the
-    version in the log. Nothing is overwritten or deleted: until the log
-    names a version, readers keep using the previous one, so a failed merge
-    changes nothing they see. Older versions can be removed by the table's
-    owner.
+    """Merge newly arrived daily rows, of one file or many, into the table at ``table_path``.
+
+    Only rows that the table doesn't hold yet are appended, each below the
+    years of its date and of its file; which of them are current is settled
+    when the table is read. So a merge compares the new rows with earlier
+    rows of the same files and touches nothing else, merging a file again
+    adds nothing, files may come in any order, and two merges at once don't
+    lose rows.
     """
-    new = incoming.select(*DAILY_COLUMNS)
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    touched = _date_year(new).select(DATE_YEAR).distinct()
-    log = _version_log(spark, table_path)
-    if log is None:
-        combined = new
-    else:
-        newest = _newest(log).join(touched, DATE_YEAR, "left_semi")
-        current = spark.read.parquet(table_path).join(F.broadcast(newest), [DATE_YEAR, VERSION],
-                                                      "left_semi")
-        combined = current.select(*DAILY_COLUMNS).unionByName(new)
-    merged = _date_year(latest_revisions(combined)).withColumn(VERSION, F.lit(version))
-    merged.write.mode("append").partitionBy(DATE_YEAR, VERSION).parquet(table_path)
-    (touched.withColumn(VERSION, F.lit(version)).coalesce(1)
-     .write.mode("append").parquet(f"{table_path}/{VERSION_LOG}"))
+    new = (incoming.select(*DAILY_COLUMNS)
+           .withColumns({DATE_YEAR: F.substring("date", 1, 4), FILE_YEAR: file_order()}))
+    if path_exists(spark, table_path):
+        years = [r[0] for r in new.select(FILE_YEAR).distinct().collect()]  # one for each arriving file
+        held = spark.read.parquet(table_path).where(F.col(FILE_YEAR).isin(years)).select(*DAILY_COLUMNS)
+        same = [new[c].eqNullSafe(held[c]) for c in DAILY_COLUMNS]
+        new = new.join(held, same, "left_anti")
+    new.write.mode("append").partitionBy(DATE_YEAR, FILE_YEAR).parquet(table_path)

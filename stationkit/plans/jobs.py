@@ -563,14 +563,11 @@ def export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- revisions -----------------------------------------------------------------------------
 
 def upserted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the year files one by one, in file order, into a current-readings table.
+    """Merge all year files into a stored table and return its current readings.
 
-    Each merge rewrites only the date-year partitions its file touches. The
-    list of file names is bounded by the number of years in the archive.
+    The merge takes files in any number and order, so all go in one pass.
     """
     a = _archive(spark, data_dir)
     table = result_dir(spark, "current_readings")
-    names = [r[0] for r in a.daily.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in names:
-        revisions.merge_into_table(spark, table, a.daily.where(F.col("file_name") == name))
+    revisions.merge_into_table(spark, table, a.daily)
     return to_readings(revisions.read_current(spark, table))

@@ -45,6 +45,12 @@ def test_incremental_merge_in_any_order_equals_batch(spark, scratch):
     for name in names:
         merge_into_table(spark, table, df.where(F.col("file_name") == name))
     assert pick(read_current(spark, table)) == EXPECTED
+    held = spark.read.parquet(table).count()
+    merge_into_table(spark, table, df)
+    assert spark.read.parquet(table).count() == held == df.count()
+    whole = f"{scratch}/whole"
+    merge_into_table(spark, whole, df)
+    assert pick(read_current(spark, whole)) == EXPECTED
 
 
 def test_values_pass_through_with_their_sign(spark):
