@@ -37,13 +37,16 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 #: Elements whose content is code, not text.
 RAW = frozenset("script style template noscript iframe svg textarea title".split())
 #: Elements that hold page furniture.
-FURNITURE = RAW | frozenset("head nav header footer aside form button select dialog menu".split())
+FURNITURE = RAW | frozenset("head nav header footer aside button select dialog menu".split())
 #: Names in a class, id or role that mark furniture, whole or as the last word.
 MARKS = frozenset("nav navigation navbar menu header masthead footer contentinfo sidebar complementary aside notice notices cookie "
                   "cookies consent banner ad ads advert adverts advertisement sponsored promo comment comments replies form "
                   "search subscribe newsletter share social related breadcrumb breadcrumbs pagination popup modal".split())
 #: Marks of sections in which each entry may be an article of its own.
 REMARKS = frozenset(["comment", "comments", "replies"])
+#: Marks that tell what a single paragraph says; others, such as search, may name its subject or look.
+SAID = frozenset("notice notices cookie cookies consent ad ads advert adverts advertisement sponsored promo comment comments "
+                 "replies subscribe newsletter".split())
 #: Words before a mark that tell of a layout, as in has-sidebar.
 LAYOUT = frozenset("has with without no is hide show".split())
 ARTICLE = frozenset(["article", "main"])
@@ -62,10 +65,11 @@ def _marks(attributes: str) -> set[str]:
 
 @dataclass
 class _Section:
-    """An element that only its names mark as furniture: its lines, and which articles it holds."""
+    """A form, or an element that only its names mark as furniture: its lines, and which articles it holds."""
 
     start: int
     remarks: bool
+    form: bool
     end: int | None = None
     holds: frozenset[str] = frozenset()
 
@@ -74,8 +78,9 @@ def _settled(lines: list[tuple[str, bool, bool]], sections: list[_Section]) -> l
     """The lines, with those of marked sections as furniture.
 
     A section that holds the main element, or an article and half of the
-    page's text, is the page's frame and no furniture, whatever its name.
-    Readers' remarks may be long, and are articles themselves.
+    page's text, is the page's frame and no furniture, whatever its name. So
+    is a form around nearly all of the text, as some sites wrap each page in
+    one. Readers' remarks may be long, and are articles themselves.
     """
     def covered(chosen: list[_Section]) -> list[bool]:
         steps = [0] * (len(lines) + 1)
@@ -84,12 +89,13 @@ def _settled(lines: list[tuple[str, bool, bool]], sections: list[_Section]) -> l
             steps[len(lines) if section.end is None else section.end] -= 1
         return [n > 0 for n in accumulate(steps[:-1])]
 
-    plain = [s for s in sections if not s.holds or s.remarks and "main" not in s.holds]
+    plain = [s for s in sections if not s.holds and not s.form or s.remarks and "main" not in s.holds]
     sums = [0, *accumulate(0 if furniture or within else len(text)
                            for (text, _, furniture), within in zip(lines, covered(plain)))]
     for section in sections:
-        if section.holds and not section.remarks and "main" not in section.holds:
-            if 2 * (sums[len(lines) if section.end is None else section.end] - sums[section.start]) < sums[-1]:
+        if (section.holds or section.form) and not section.remarks and "main" not in section.holds:
+            least = 0.5 if section.holds else 0.9
+            if sums[len(lines) if section.end is None else section.end] - sums[section.start] < least * sums[-1]:
                 plain.append(section)
     return [(text, article, furniture or within) for (text, article, furniture), within in zip(lines, covered(plain))]
 
@@ -136,8 +142,10 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
             section = None
             if name not in INLINE and name not in FURNITURE | ARTICLE and name not in ("html", "body"):
                 marks = _marks(tag[3] or tag[6] or "")
-                if marks:
-                    section = _Section(len(out), bool(marks & REMARKS))
+                if name == "p" and article:
+                    marks &= SAID
+                if marks or name == "form":
+                    section = _Section(len(out), bool(marks & REMARKS), name == "form")
                     sections.append(section)
             stack.append((name, article, furniture, section))
             if name in ARTICLE:

@@ -40,3 +40,10 @@ def test_names_of_layouts_do_not_mark_furniture():
                  "<article>Story</article><div class='left sidebar'><article>Tip</article></div>",
                  "<article>Story<div class='site-footer'>Foot</div></article><div class=comments><article>I liked it</article></div>"):
         assert html_text.main_text(page, []) == "Story"
+
+
+def test_forms_and_names_around_the_text_do_not_empty_it():
+    for page in ("<body><form><article>Story</article></form></body>", "<form id=page><nav>Menu</nav><div>Story</div></form>",
+                 "<article><p class='search'>Story</p><form>Your name</form></article>",
+                 "<article>Story<p class='advert'>Buy this</p></article><form><p>Your name</p></form>"):
+        assert html_text.main_text(page, []) == "Story"
