@@ -2,8 +2,8 @@
 
 Pages of one site repeat their furniture. Each page is paired with the page
 of the same host whose URL path is nearest, the lines of both are aligned by
-their longest common subsequence, and shared lines go. Markup that names a
-line's part overrules the comparison: lines within an article element are
+their longest common subsequence, and shared lines go. Markup corrects the
+comparison where it names a line's part: lines within an article element are
 text even if another page repeats them, and menus, forms, adverts and the
 like are furniture even if they are unique.
 """
@@ -161,8 +161,17 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     """Positions in ``own`` that a longest common subsequence with ``other`` holds.
 
     Bit j of a row tells whether the subsequence stays as long when line j
-    joins, so a row takes a few operations on Python's integers.
+    joins, so a row takes a few operations on Python's integers. The lines
+    that both begin and end with, and those that only one has, are settled
+    before, so that rows stay short on long pages.
     """
+    least = min(len(own), len(other))
+    top = next((i for i in range(least) if own[i] != other[i]), least)
+    foot = next((i for i in range(least - top) if own[-1 - i] != other[-1 - i]), least - top)
+    out = {*range(top), *range(len(own) - foot, len(own))}
+    both = set(own[top:len(own) - foot]) & set(other[top:len(other) - foot])
+    places = [i for i in range(top, len(own) - foot) if own[i] in both]
+    own, other = [own[i] for i in places], [line for line in other[top:len(other) - foot] if line in both]
     where = defaultdict(int)
     for j, line in enumerate(other):
         where[line] |= 1 << j
@@ -171,7 +180,7 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     for line in own:
         same = rows[-1] & where.get(line, 0)
         rows.append(((rows[-1] + same) | (rows[-1] - same)) & full)
-    out, i, j = set(), len(own), len(other)
+    i, j = len(own), len(other)
     while i and j:
         if rows[i] >> (j - 1) & 1:
             j -= 1
@@ -179,7 +188,7 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
             i -= 1
         else:
             i, j = i - 1, j - 1
-            out.add(i)
+            out.add(places[i])
     return out
 
 
@@ -230,12 +239,16 @@ def _nearest(url: str | None, around: list) -> list[int]:
 
 
 def main_text(page: str, other: list[int]) -> str:
-    """The main text of a page, given the line hashes of its neighbour."""
+    """The main text of a page, given the line hashes of its neighbour.
+
+    A page that shares no line with its neighbour has nothing to be compared
+    with, so an article element, if there is one, holds all of its text.
+    """
     lines = page_lines(page)
-    if any(article and not furniture for _, article, furniture in lines):
-        return " ".join(text for text, article, furniture in lines if article and not furniture)
     shared = shared_lines(_hashes(lines), other)
-    return " ".join(text for i, (text, _, furniture) in enumerate(lines) if not furniture and i not in shared)
+    alone = not shared and any(article and not furniture for _, article, furniture in lines)
+    return " ".join(text for i, (text, article, furniture) in enumerate(lines)
+                    if not furniture and (article or not alone and i not in shared))
 
 
 def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,13 +261,13 @@ def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text`` for every row of ``pages``.
 
-    A page with an article or main element outside furniture gives that
-    element's lines without the furniture in it. Any other page, such as one
-    whose only articles are readers' comments, gives the lines that are no
-    furniture and that its neighbour doesn't share. Character references are
-    decoded, white space becomes one space, and lines are joined by one
-    space. A null or empty page gives an empty text; a page that is alone on
-    its host keeps all lines that are no furniture.
+    A page gives the lines that its neighbour doesn't share, and those of an
+    article or main element even if shared, both without furniture.
+    Character references are decoded, white space becomes one space, and
+    lines are joined by one space. A null or empty page gives an empty text.
+    A page that is alone on its host gives its article's lines or, without
+    an article, all lines that are no furniture. Repeated rows each give
+    their text, and an empty table gives no rows.
     """
     rows = pages.select(row_key(id_col, html_col).alias("_content"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.col(id_col).cast("long").alias("page_id")) \

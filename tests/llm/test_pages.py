@@ -1,3 +1,5 @@
+import random
+
 from stationkit.llm import html_text
 
 
@@ -8,8 +10,28 @@ def longest(a, b):
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
-    for a, b in (([1, 2, 3, 2, 4], [2, 3, 9, 4, 2]), ([], [1]), ([1, 1, 1], [1, 1]), ([5, 6], [6, 5])):
-        assert len(html_text.shared_lines(a, b)) == longest(a, b)
+    draw = random.Random(4)
+    cases = [([1, 2, 3, 2, 4], [2, 3, 9, 4, 2]), ([], [1]), ([1, 1, 1], [1, 1]), ([5, 6], [6, 5])]
+    cases += [([draw.randrange(4) for _ in range(draw.randrange(9))], [draw.randrange(5) for _ in range(draw.randrange(9))])
+              for _ in range(200)]
+    for a, b in cases:
+        shared = [a[i] for i in sorted(html_text.shared_lines(a, b))]
+        rest = iter(b)
+        assert len(shared) == longest(a, b) and all(line in rest for line in shared)
+
+
+def test_the_comparison_decides_and_markup_corrects_it():
+    frame = "<div>Site name</div>{}<div>All rights</div>"
+    other = html_text._hashes(html_text.page_lines(frame.format("<p>Another story</p><p>A common saying</p>")))
+    for body, text in (("<p>Story</p>", "Story"), ("<div>Story</div><article>Summary</article>", "Story Summary"),
+                       ("<article>Story<p>A common saying</p></article>", "Story A common saying"),
+                       ("<p>Story</p><p>A common saying</p><nav>Own menu</nav>", "Story")):
+        assert html_text.main_text(frame.format(body), other) == text
+
+
+def test_long_pages_are_compared_whole():
+    lines = list(range(200_000))
+    assert html_text.shared_lines([-1, *lines, -2], [-3, -1, *lines[:9], -2]) == {*range(10), len(lines) + 1}
 
 
 def test_main_text(spark):
