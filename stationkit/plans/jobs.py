@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from stationkit.functions.columns import parse_day
 from stationkit.operators import census, climate, enrich, geo, quality, revisions, stats
 from stationkit.operators.joins import bounded_broadcast
-from stationkit.sources.daily import DAILY_COLUMNS, file_year_of, read_readings, to_readings, write_readings
+from stationkit.sources.daily import (
+    DAILY_COLUMNS,
+    file_year_of,
+    many_open_folders,
+    read_readings,
+    to_readings,
+    write_readings,
+)
 from stationkit.sources.export import (
     OUTPUT_DIR_CONF,
     Export,
@@ -187,7 +194,8 @@ def validated_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "measurement_flag", "quality_flag", "source_flag", "observation_time", "file_name",
         F.col("date").alias("date_text"), "reasons", status.alias("status"),
         file_year_of("file_name").alias("file_year"))
-    rows.write.partitionBy("status", "file_year").parquet(path)
+    with many_open_folders(spark):
+        rows.write.partitionBy("status", "file_year").parquet(path)
     return quality.reason_counts(spark.read.parquet(path).select("file_name", "reasons"))
 
 

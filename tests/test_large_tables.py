@@ -24,3 +24,8 @@ def open_folders(spark, monkeypatch):
 def test_loading_does_not_sort_by_folder(spark, data_root, open_folders):
     jobs.loaded_readings(spark, f"{data_root}/odd")
     assert open_folders and min(open_folders) > 1
+
+
+def test_validation_does_not_sort_by_folder(spark, data_root, open_folders):
+    jobs.validated_daily(spark, f"{data_root}/odd")
+    assert open_folders and min(open_folders) > 1
