@@ -1,10 +1,10 @@
 """Structured Streaming jobs over a folder of arriving year files."""
 
 from stationkit.streaming.jobs import (
+    batch_rows,
     country_year_precipitation,
     element_counts,
     ingest_daily_files,
-    latest_state,
     run_country_year_precipitation,
     run_element_counts,
     run_unpaired_days,
@@ -12,10 +12,10 @@ from stationkit.streaming.jobs import (
 )
 
 __all__ = [
+    "batch_rows",
     "country_year_precipitation",
     "element_counts",
     "ingest_daily_files",
-    "latest_state",
     "run_country_year_precipitation",
     "run_element_counts",
     "run_unpaired_days",

@@ -1,5 +1,8 @@
 """Streaming jobs over arriving year files, stopped and restarted."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from stationkit.operators import quality
@@ -70,3 +73,20 @@ def test_ingest_each_file_exactly_once(spark, scratch):
     df = run_twice(spark, scratch, lambda s: streams.ingest_daily_files(spark, s, table, cp))
     got = sorted((tuple(r) for r in read_readings(spark, table).collect()), key=repr)
     assert got == sorted((tuple(r) for r in to_readings(df).collect()), key=repr)
+
+
+def parted_year(spark, scratch):
+    """A made-up year file that is a folder of four parts."""
+    df = spark.createDataFrame([(f"NZZ{i}", "20000101", "PRCP", 1.0, None, None, "S", None) for i in range(40)],
+                               "station_id string, date string, element string, element_value double, measurement_flag string, "
+                               "quality_flag string, source_flag string, observation_time string")
+    df.repartition(4).write.option("compression", "gzip").csv(f"{scratch}/arrivals/2000.csv.gz")
+    return f"{scratch}/arrivals"
+
+
+def test_country_years_take_a_year_of_many_parts_in_one_batch(spark, scratch):
+    table = f"{scratch}/log"
+    enriched = spark.createDataFrame([("NZZ1", "New Zealand", "NZ")], "station_id string, country_name string, country_code string")
+    streams.run_country_year_precipitation(spark, parted_year(spark, scratch), enriched, table, f"{scratch}/cp")
+    assert os.listdir(table) == ["batch_id=0"]
+    assert {r.country_code: r.avg_prcp for r in streams.country_year_precipitation(spark, table).collect()} == {"NZ": 1.0, None: 1.0}
