@@ -90,3 +90,10 @@ def test_country_years_take_a_year_of_many_parts_in_one_batch(spark, scratch):
     streams.run_country_year_precipitation(spark, parted_year(spark, scratch), enriched, table, f"{scratch}/cp")
     assert os.listdir(table) == ["batch_id=0"]
     assert {r.country_code: r.avg_prcp for r in streams.country_year_precipitation(spark, table).collect()} == {"NZ": 1.0, None: 1.0}
+
+
+def test_ingest_takes_a_year_of_many_parts_in_one_batch(spark, scratch):
+    table = f"{scratch}/readings"
+    streams.ingest_daily_files(spark, parted_year(spark, scratch), table, f"{scratch}/cp")
+    assert [f for f in os.listdir(f"{table}/_spark_metadata") if not f.startswith(".")] == ["0"]
+    assert read_readings(spark, table).count() == 40
