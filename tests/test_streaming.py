@@ -97,3 +97,11 @@ def test_ingest_takes_a_year_of_many_parts_in_one_batch(spark, scratch):
     streams.ingest_daily_files(spark, parted_year(spark, scratch), table, f"{scratch}/cp")
     assert [f for f in os.listdir(f"{table}/_spark_metadata") if not f.startswith(".")] == ["0"]
     assert read_readings(spark, table).count() == 40
+
+
+def test_element_counts_count_a_replayed_batch_once(spark, scratch):
+    table = f"{scratch}/log"
+    streams.run_element_counts(spark, parted_year(spark, scratch), table, f"{scratch}/cp")
+    assert os.listdir(table) == ["batch_id=0"]
+    spark.read.parquet(f"{table}/batch_id=0").write.mode("append").parquet(f"{table}/batch_id=0")
+    assert [tuple(r) for r in streams.element_counts(spark, table).collect()] == [("PRCP", 40)]
