@@ -105,3 +105,10 @@ def test_element_counts_count_a_replayed_batch_once(spark, scratch):
     assert os.listdir(table) == ["batch_id=0"]
     spark.read.parquet(f"{table}/batch_id=0").write.mode("append").parquet(f"{table}/batch_id=0")
     assert [tuple(r) for r in streams.element_counts(spark, table).collect()] == [("PRCP", 40)]
+
+
+@pytest.mark.parametrize("run", [streams.run_unpaired_days, streams.run_element_counts])
+def test_history_is_kept_in_the_table_alone(spark, scratch, run):
+    run(spark, parted_year(spark, scratch), f"{scratch}/log", f"{scratch}/cp")
+    assert os.listdir(f"{scratch}/log") == ["batch_id=0"]
+    assert not os.path.exists(f"{scratch}/cp/state")
