@@ -11,10 +11,11 @@ table, and :func:`read_current` applies the rule to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationkit.sources.daily import DAILY_COLUMNS, FILE_YEAR, file_year_of
+from stationkit.operators.joins import partitions_to_group
+from stationkit.sources.daily import DAILY_COLUMNS, FILE_YEAR, file_year_of, many_open_folders
 from stationkit.sources.export import path_exists
 
 KEY = ["station_id", "date", "element"]
@@ -36,22 +37,28 @@ def latest_revisions(daily: DataFrame) -> DataFrame:
     A file name that isn't ``<year>.csv.gz`` has no place in the order of
     files, so it fails the query instead of losing its rows.
 
-    Skew-safe: exact repeats collapse and the latest file per key is found
-    with partial (map-side) aggregation, and the join back is a sort-merge
-    join whose skewed partitions adaptive execution can split, so a station
-    with a third of all rows is never handled by one task.
+    The readings are shuffled and sorted once, by key. Within a key the latest
+    file's rows come first and exact repeats are neighbours, so a look at the
+    first row and at the one before settles each row. A key is one station's
+    element on one day, so a station with a third of all rows still spreads
+    over many tasks.
 
-    Values pass through unchanged: grouping treats -0.0 and 0.0 as one
-    value, and the row keeps the value as it was read rather than the
-    normalized grouping key.
+    Values pass through unchanged: -0.0 and 0.0 compare as one value, and the
+    row keeps the value as it was read.
     """
-    others = [c for c in DAILY_COLUMNS if c != "element_value"]
-    rows = (daily.groupBy(*others, F.col("element_value").alias("_value"))
-            .agg(F.first("element_value").alias("element_value"))
-            .select(*DAILY_COLUMNS)
-            .withColumn("_fy", file_order()))
-    latest = rows.groupBy(*KEY).agg(F.max("_fy").alias("_fy"))
-    return rows.join(latest, KEY + ["_fy"], "left_semi").select(*DAILY_COLUMNS)
+    rest = [c for c in DAILY_COLUMNS if c not in [*KEY, "file_name"]]  # within a file
+    in_order = Window.partitionBy(*KEY).orderBy(F.desc("_fy"), *rest)
+    repeated = F.lit(True)
+    for c in rest:
+        repeated = repeated & F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    file_name = F.concat(F.lpad(F.col("_fy").cast("string"), 4, "0"), F.lit(".csv.gz"))
+    return (daily.select(*KEY, *rest, file_order().alias("_fy"))
+            .repartition(partitions_to_group(daily), *KEY)
+            .withColumns({"_latest": F.first("_fy").over(in_order),
+                          "_before": F.lag(F.struct(*rest)).over(in_order)})
+            .where((F.col("_fy") == F.col("_latest")) & (F.col("_before").isNull() | ~repeated))
+            .withColumn("file_name", file_name)
+            .select(*DAILY_COLUMNS))
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
@@ -80,4 +87,5 @@ def merge_into_table(spark: SparkSession, table_path: str, incoming: DataFrame)
         held = spark.read.parquet(table_path).where(F.col(FILE_YEAR).isin(years)).select(*DAILY_COLUMNS)
         same = [new[c].eqNullSafe(held[c]) for c in DAILY_COLUMNS]
         new = new.join(held, same, "left_anti")
-    new.write.mode("append").partitionBy(DATE_YEAR, FILE_YEAR).parquet(table_path)
+    with many_open_folders(spark):
+        new.write.mode("append").partitionBy(DATE_YEAR, FILE_YEAR).parquet(table_path)
