@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from stationkit.operators.revisions import latest_revisions
+from stationkit.operators.station_days import station_days
 from stationkit.plans import jobs
 from stationkit.sources.daily import OPEN_FOLDERS_CONF
 from stationkit.sources.tables import Archive
@@ -40,3 +41,8 @@ def plan_of(df) -> str:
 def test_current_readings_are_shuffled_once(spark, data_root):
     plan = plan_of(latest_revisions(Archive(spark, f"{data_root}/odd").daily))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_station_days_keep_their_number_of_partitions(spark, data_root):
+    plan = plan_of(station_days(Archive(spark, f"{data_root}/odd").daily))
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
