@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stationkit.operators.neighbours import neighbour_temperature_bias
 from stationkit.operators.revisions import latest_revisions
 from stationkit.operators.station_days import station_days
 from stationkit.plans import jobs
@@ -46,3 +47,8 @@ def test_current_readings_are_shuffled_once(spark, data_root):
 def test_station_days_keep_their_number_of_partitions(spark, data_root):
     plan = plan_of(station_days(Archive(spark, f"{data_root}/odd").daily))
     assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_maxima_are_not_copied_to_their_neighbours(spark, data_root):
+    archive = Archive(spark, f"{data_root}/odd")
+    assert "Generate" not in plan_of(neighbour_temperature_bias(station_days(archive.daily), archive.stations))
