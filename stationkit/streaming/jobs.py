@@ -38,7 +38,10 @@ def _run_available(query_builder, checkpoint: str) -> None:
 
 
 def run_batch_log(daily: DataFrame, changes: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str) -> None:
-    """Run a stream of readings, logging the groups that ``changes`` makes of each batch."""
+    """Run a stream of readings, logging the groups that ``changes`` makes of each batch.
+
+    A batch is read with all columns of ``daily``, whatever ``changes`` uses.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes(batch).write.mode("append").parquet(f"{table_path}/{BATCH}={batch_id}")
 
@@ -59,7 +62,7 @@ def element_count_changes(daily: DataFrame) -> DataFrame:
 
 
 def run_element_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
-    run_batch_log(daily_file_stream(spark, source), element_count_changes, table_path, checkpoint)
+    run_batch_log(daily_file_stream(spark, source).select("element"), element_count_changes, table_path, checkpoint)
 
 
 def element_counts(spark: SparkSession, table_path: str) -> DataFrame:

@@ -112,3 +112,11 @@ def test_history_is_kept_in_the_table_alone(spark, scratch, run):
     run(spark, parted_year(spark, scratch), f"{scratch}/log", f"{scratch}/cp")
     assert os.listdir(f"{scratch}/log") == ["batch_id=0"]
     assert not os.path.exists(f"{scratch}/cp/state")
+
+
+def test_batches_are_read_with_the_columns_they_need(spark, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(streams, "run_batch_log", lambda daily, *_: read.append(daily.columns))
+    source = parted_year(spark, scratch)
+    streams.run_element_counts(spark, source, f"{scratch}/log", f"{scratch}/cp")
+    assert read == [["element"]]
