@@ -84,7 +84,8 @@ def unpaired_day_changes(daily: DataFrame, present: str = "TMIN", absent: str =
 
 
 def run_unpaired_days(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> None:
-    run_batch_log(daily_file_stream(spark, source), unpaired_day_changes, table_path, checkpoint)
+    daily = daily_file_stream(spark, source).select("station_id", "date", "element")
+    run_batch_log(daily, unpaired_day_changes, table_path, checkpoint)
 
 
 def unpaired_days(spark: SparkSession, table_path: str) -> DataFrame:

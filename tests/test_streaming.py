@@ -119,4 +119,5 @@ def test_batches_are_read_with_the_columns_they_need(spark, scratch, monkeypatch
     monkeypatch.setattr(streams, "run_batch_log", lambda daily, *_: read.append(daily.columns))
     source = parted_year(spark, scratch)
     streams.run_element_counts(spark, source, f"{scratch}/log", f"{scratch}/cp")
-    assert read == [["element"]]
+    streams.run_unpaired_days(spark, source, f"{scratch}/log", f"{scratch}/cp")
+    assert read == [["element"], ["station_id", "date", "element"]]
