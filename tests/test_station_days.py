@@ -149,6 +149,14 @@ def test_bias_matches_all_pairs(spark, bound):
         s: (2010, len(v), round(sum(v) / len(v), 9)) for s, v in sums.items()}
 
 
+def test_neighbour_lists_are_never_sorted(spark):
+    days = days_table(spark, [(A, "2010-07-01", {"tmax": 1.0}), (B, "2010-07-01", {"tmax": 2.0})])
+    bias = neighbours.neighbour_temperature_bias(days, spark.createDataFrame(PLACES, SCHEMA), 60.0)
+    plan = bias._jdf.queryExecution().executedPlan().toString()
+    listed = plan[plan.index("FlatMapGroupsInArrow"):]
+    assert "Sort" not in listed[:listed.index("BroadcastHashJoin")]
+
+
 def test_a_break_is_found_where_the_level_shifts(spark):
     rows = [(A, 2000 + n, 30, (0.0 if n < 7 else 5.0) + n % 2) for n in range(12) if n != 3] + [(B, 2000 + n, 1, 1.0) for n in range(12)]
     bias = spark.createDataFrame(rows, "station_id string, year int, n_days long, mean_difference double")
