@@ -44,8 +44,10 @@ def country_of(station_id: str | Column) -> Column:
 def parse_day(text: str | Column) -> Column:
     """``yyyyMMdd`` text to a date; an impossible or malformed day is NULL."""
     c = col_of(text)
-    # The length test keeps short or long text from parsing leniently.
-    return F.when((F.length(c) == 8) & ~c.startswith("0000"), F.try_to_date(c, "yyyyMMdd"))
+    # A cast takes less time than a date pattern, most of all for impossible days,
+    # but is lenient with blanks and signs, so only eight digits get that far.
+    parts = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when((F.length(c) == 8) & c.rlike("^[0-9]{8}$") & ~c.startswith("0000"), parts.try_cast("date"))
 
 
 def haversine_km(lat1: str | Column, lon1: str | Column,

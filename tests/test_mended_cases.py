@@ -74,3 +74,10 @@ def test_station_year_coverage_without_copied_rows(spark):
     found = quality.station_year_coverage(readings)
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("A", 2000, 3, 2, 8)]
+
+
+def test_days_are_parsed_without_a_pattern_and_strictly(spark):
+    texts = ["20160229", "20170230", "2017015 ", " 2017010", "+2017010", "2017-1-1", "201701011", "2017101", "", None]  # made up
+    days = spark.createDataFrame([(t,) for t in texts], "day string").select("day", parse_day("day").alias("date"))
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.day for r in days.collect() if r.date is not None] == ["20160229"]
