@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationkit.operators import missing_maxima, neighbours, normals, station_days
+from stationkit.plans import climate_jobs
 from stationkit.sources.daily import DAILY_SCHEMA
 
 A, B = "AAZ00000001", "BBZ00000002"
@@ -52,6 +53,21 @@ def test_no_readings_give_no_days(spark):
     assert station_days.station_days(readings(spark, [])).count() == 0
 
 
+def test_days_of_some_elements_leave_the_other_readings_unread(spark):
+    got = station_days.station_days(readings(spark, REVISED), ("TMAX", "TMIN"))
+    assert list(map(tuple, got.collect())) == [(A, day("2010-01-02"), 2010, None, None, None, None, 25.0)]
+    assert got.schema == station_days.station_days(readings(spark, REVISED)).schema
+    with pytest.raises(ValueError):
+        station_days.station_days(readings(spark, REVISED), ("TAVG",))
+
+
+def test_temperature_jobs_move_only_temperatures(spark, data_root, monkeypatch):
+    made = []
+    monkeypatch.setattr(station_days, "monthly_station_climate", lambda days, own=station_days.monthly_station_climate: made.append(days) or own(days))
+    climate_jobs.world_anomalies(spark, f"{data_root}/sf0.001")
+    assert made[0].where("coalesce(prcp, snow, snwd) is not null").isEmpty() and not made[0].isEmpty()
+
+
 def test_readings_move_once(spark):
     plan = station_days.station_days(readings(spark, REVISED))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
