@@ -4,10 +4,10 @@ The model predicts the class of the next word from all words before it; a
 word's share within its class is its share of the training counts. So the
 output softmax has few entries, and the probability of any word, known or
 not, follows from counts over the whole corpus. Words are classed by the
-documents they occur in. The network starts from a bounded sample, then
-every partition trains a copy on all its documents by truncated
-backpropagation, and the copies are averaged. Documents are scored whole:
-the state is carried from the first word to the end mark.
+documents they occur in, over all training documents. Tasks then train copies
+of the network by truncated backpropagation, which are averaged again and
+again until every training document was read. Documents are scored whole: the
+state is carried from the first word to the end mark.
 """
 
 from __future__ import annotations
@@ -22,18 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationkit.llm.common import chunks, dealt, partitions, row_key, stored
-from stationkit.llm.windows import Batch
+from stationkit.llm.windows import Batch, word_spans
 
 CHUNK_BYTES = 2 << 20
-#: Classes of words, two of them for the end mark and for words outside the sample; units of state.
+#: Classes of words, two of them for the end mark and for rare and unknown words; units of state.
 CLASSES, UNITS = 48, 24
 END, OTHER = 0, 1
-#: Documents that the first weights and the classes are learned from, and their greatest length in characters.
-SAMPLE_DOCS, SAMPLE_CHARS = 2_000, 100_000
+#: The most frequent words, which describe documents, and the numbers that a description has.
+COMMON, TRAITS = 2_000, 16
+#: Words with at least this share of all tokens shape the classes; the other frequent ones join the nearest.
+SHAPING = 1 / 100_000
 #: Words with at least this share of all tokens are known to every task; there can't be more than its inverse.
 FREQUENT = 1 / 1_000_000
 #: Steps that errors are carried back, and texts that a training step reads side by side.
 STEPS, STREAMS = 16, 128
+#: Tokens that a copy of the network reads at least before the copies are averaged.
+ALONE = 250_000
 #: Counts that a task gathers before it passes them on.
 GATHERED = 1_000_000
 END_HASH = np.uint64(0xE0D)
@@ -95,61 +99,64 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Network:
-    """A gated recurrent unit over word classes: input table, recurrent, output weights and output bias."""
+    """A gated recurrent unit over word classes: input table, recurrent, output weights and output bias.
+
+    The first two hold the parts of the reset gate, the hold gate and the new state side by side.
+    """
 
     weights: list[np.ndarray]
 
     @classmethod
-    def new(cls, seed: int = 0) -> Network:
+    def new(cls, shares: np.ndarray, seed: int = 0) -> Network:
+        """Random weights. At first the output says what the classes' shares of the corpus say."""
         draw = np.random.default_rng(seed)
-        shapes = [(CLASSES, 3 * UNITS), (UNITS, 3 * UNITS), (UNITS, CLASSES), (CLASSES,)]
-        return cls([(draw.standard_normal(s) * 0.2 * (len(s) > 1)).astype(np.float32) for s in shapes])
-
-    def step(self, state: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The next state after the classes ``seen``, one text a row. An end mark starts anew."""
-        table, inner = self.weights[:2]
-        state = state * (seen != END)[:, None]
-        own, past = table[seen], state @ inner
-        gates = _sigmoid(own[:, :2 * UNITS] + past[:, :2 * UNITS])
-        reset, hold = gates[:, :UNITS], gates[:, UNITS:]
-        new = np.tanh(own[:, 2 * UNITS:] + reset * past[:, 2 * UNITS:])
-        return new + hold * (state - new), (seen, state, past, reset, hold, new)
-
-    def log_chances(self, state: np.ndarray) -> np.ndarray:
-        """Natural logarithms of each class's chance to come next."""
-        out = state @ self.weights[2] + self.weights[3]
-        out -= out.max(1, keepdims=True)
-        return out - np.log(np.exp(out).sum(1, keepdims=True))
+        shapes = [(3, CLASSES, UNITS), (3, UNITS, UNITS), (UNITS, CLASSES)]
+        return cls([*[(draw.standard_normal(s) * 0.2).astype(np.float32) for s in shapes], np.log(shares).astype(np.float32)])
+
+    def step(self, state: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The next state, one text a row. ``own`` is what the input table says of the last classes."""
+        past = state @ self.weights[1]
+        reset, hold = _sigmoid(own[:2] + past[:2])
+        new = np.tanh(own[2] + reset * past[2])
+        return new + hold * (state - new), (state, reset, hold, new, past[2])
+
+    def chances(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Logits of the next class, their exponentials and the sum of these for each text."""
+        out = np.clip(state @ self.weights[2] + self.weights[3], -80, 80)  # within the range of exp
+        raised = np.exp(out)
+        return out, raised, raised @ np.ones(CLASSES, np.float32)
 
     def gradients(self, state: np.ndarray, seen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Mean gradients over ``seen`` (steps + 1 rows of classes), and the state to carry on."""
         table, inner, outer, _ = self.weights
+        own, goes_on = table[:, seen[:-1]], (seen[:-1] != END)[:, :, None].astype(np.float32)
         memory, states = [], []
-        for row in seen[:-1]:
-            state, kept = self.step(state, row)
+        for t in range(len(seen) - 1):
+            state, kept = self.step(state * goes_on[t], own[:, t])
             memory.append(kept)
             states.append(state)
         flat, targets = np.concatenate(states), seen[1:].ravel()
-        wrong = np.exp(self.log_chances(flat))
+        _, wrong, total = self.chances(flat)
+        wrong /= total[:, None]
         wrong[np.arange(len(targets)), targets] -= 1
         wrong /= len(targets)
-        sums = [np.zeros_like(table), np.zeros_like(inner), flat.T @ wrong, wrong.sum(0)]
         back = (wrong @ outer.T).reshape(len(states), -1, UNITS)
+        before, reset, hold, new, past = map(np.stack, zip(*memory))
+        by_new, by_hold, by_reset = (1 - hold) * (1 - new * new), (before - new) * hold * (1 - hold), past * reset * (1 - reset)
+        errors = np.empty((3, *back.shape), np.float32)
+        backwards = np.ascontiguousarray(inner.transpose(0, 2, 1))
         later = np.zeros_like(state)
         for t in range(len(states) - 1, -1, -1):
-            row, before, past, reset, hold, new = memory[t]
             error = back[t] + later
-            to_new = error * (1 - hold) * (1 - new * new)
-            to_hold = error * (before - new) * hold * (1 - hold)
-            to_reset = to_new * past[:, 2 * UNITS:] * reset * (1 - reset)
-            own = np.concatenate([to_reset, to_hold, to_new], 1)
-            from_past = np.concatenate([to_reset, to_hold, to_new * reset], 1)
-            chosen = np.zeros((len(row), CLASSES), np.float32)
-            chosen[np.arange(len(row)), row] = 1
-            sums[0] += chosen.T @ own
-            sums[1] += before.T @ from_past
-            later = (from_past @ inner.T + error * hold) * (row != END)[:, None]
-        return sums, state
+            to_new = error * by_new[t]
+            errors[0, t], errors[1, t], errors[2, t] = to_new * by_reset[t], error * by_hold[t], to_new
+            later = (errors[0, t] @ backwards[0] + errors[1, t] @ backwards[1] + (to_new * reset[t]) @ backwards[2]
+                     + error * hold[t]) * goes_on[t]
+        chosen = np.zeros((len(targets), CLASSES), np.float32)
+        chosen[np.arange(len(targets)), seen[:-1].ravel()] = 1
+        to_table = chosen.T @ errors.reshape(3, -1, UNITS)
+        errors[2] *= reset
+        return [to_table, before.reshape(-1, UNITS).T @ errors.reshape(3, -1, UNITS), flat.T @ wrong, wrong.sum(0)], state
 
 
 class Trainer:
@@ -177,47 +184,97 @@ class Trainer:
                 w -= self.rate * (m / (1 - 0.9 ** self.time)) / (np.sqrt(s / (1 - 0.99 ** self.time)) + 1e-6)
 
 
-def _word_classes(raws: list[bytes], seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the sample's words and their classes.
+# Classes of words
 
-    A word is described by the common words of the documents it occurs in
-    and by whether it closes a sentence; k-means does the rest.
+def _describe(words: np.ndarray, counts: np.ndarray, seed: int = 0):
+    """Sum up for each frequent word which documents it occurs in, and how often it closes a sentence.
+
+    A document is described by how far its common words depart from their
+    shares of the corpus, projected to a few random directions.
     """
-    draw = np.random.default_rng(seed)
-    hashes, sizes = _tokens(raws)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    words, first, which, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    rank = np.argsort(np.argsort(-counts))
-    shown = np.zeros((len(sizes), 512), np.float32)
-    common = rank[which] < 512
-    np.add.at(shown, (owner[common], rank[which[common]]), 1)
-    shown = np.sqrt(shown)
-    shown -= shown.mean(0)
-    shown /= np.linalg.norm(shown, axis=1, keepdims=True) + 1e-6
-    shown = shown @ (draw.standard_normal((512, 24)) / np.sqrt(24)).astype(np.float32)
-    order = np.argsort(which, kind="stable")
-    traits = np.add.reduceat(shown[owner[order]], np.cumsum(counts) - counts) / counts[:, None]
-    ends = sorted({w for r in raws for w in r.lower().split() if w[-1:] in b".!?"})
-    closing = np.isin(words, Batch([b" ".join(ends)]).words()[0])
-    traits = np.concatenate([traits, 2.0 * closing[:, None]], 1)
-    usual = counts >= 3
-    centres = traits[usual][draw.choice(usual.sum(), CLASSES - 2, replace=usual.sum() < CLASSES - 2)] if usual.any() else traits[:1]
-    for _ in range(12):
-        near = _nearest(traits, centres)
-        for k in range(len(centres)):
-            own = usual & (near == k)
-            if own.any():
-                centres[k] = np.average(traits[own], 0, np.sqrt(counts[own]))
-    classes = _nearest(traits, centres) + 2
-    classes[~usual] = OTHER
-    classes[words == END_HASH] = END
-    return words, classes
+    common = np.argsort(-counts, kind="stable")[:COMMON]
+    shares = counts[common] / counts.sum()
+    table = np.zeros((len(words) + 1, TRAITS), np.float32)
+    table[common] = np.random.default_rng(seed).standard_normal((len(common), TRAITS)) / np.sqrt(shares)[:, None]
+    usual = (shares @ table[common]).astype(np.float32)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(words), TRAITS + 1), np.float32)
+        for frame in frames:
+            raws = [r or b"" for r in frame["_raw"]]
+            for a, b in chunks(np.array([len(r) for r in raws]), CHUNK_BYTES):
+                batch = Batch([r.lower() for r in raws[a:b]])
+                hashes, owner, sizes = batch.words()
+                if not len(hashes):
+                    continue
+                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+                at[words[at] != hashes] = len(words)
+                told = np.zeros((len(sizes), TRAITS), np.float32)
+                told[sizes > 0] = np.add.reduceat(table[at], (np.cumsum(sizes) - sizes)[sizes > 0])
+                told -= sizes[:, None] * usual
+                told /= np.linalg.norm(told, axis=1, keepdims=True) + 1e-6
+                closing = np.isin(batch.data[word_spans(batch.data)[1] - 1], np.frombuffer(b".!?", np.uint8))
+                order = np.argsort(at, kind="stable")
+                order = order[:np.searchsorted(at[order], len(words))]
+                if len(order):
+                    met, first = np.unique(at[order], return_index=True)
+                    sums[met, :TRAITS] += np.add.reduceat(told[owner[order]], first)
+                    sums[met, TRAITS] += np.add.reduceat(closing[order].astype(np.float32), first)
+        met = np.flatnonzero(sums.any(1))
+        yield pd.DataFrame({"place": met, **{f"t{i}": sums[met, i] for i in range(TRAITS + 1)}})
+    return run
 
 
 def _nearest(traits: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres * centres).sum(1) - 2 * traits @ centres.T, axis=1)
 
 
+def _centres(traits: np.ndarray, weights: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Centres of the word classes by k-means."""
+    few = len(traits) < CLASSES - 2
+    centres = traits[np.random.default_rng(seed).choice(len(traits), CLASSES - 2, replace=few)]
+    for _ in range(12):
+        near = _nearest(traits, centres)
+        for k in np.unique(near):
+            centres[k] = np.average(traits[near == k], 0, weights[near == k])
+    return centres
+
+
+def word_classes(training: DataFrame, words: np.ndarray, counts: np.ndarray, total: int) -> np.ndarray:
+    """The class of each frequent word, from every training document it occurs in. ``words`` ascend.
+
+    Tasks sum up what they know of a word, and the sums decide. Words met
+    only once or twice stay with the unknown ones. Only the words that shape
+    the classes come to the driver with their traits, at most ``1 / SHAPING``.
+    """
+    names = [f"t{i}" for i in range(TRAITS + 1)]
+    sums = stored(training.select("_raw").mapInPandas(_describe(words, counts), "place int, " + ", ".join(f"{n} float" for n in names))
+                  .groupBy("place").agg(*[F.sum(n).cast("float").alias(n) for n in names]), "word-traits")
+    shaping = max(3, total * SHAPING)
+
+    def means(frame: pd.DataFrame) -> np.ndarray:
+        return frame[names].to_numpy(np.float32) / counts[frame["place"]][:, None].astype(np.float32) * np.float32([1] * TRAITS + [2])
+
+    def chosen(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[counts[frame["place"]] >= shaping]
+
+    classes = np.full(len(words), OTHER)
+    known = sums.mapInPandas(chosen, sums.schema).toPandas().sort_values("place")
+    if len(known):
+        centres = _centres(means(known), np.sqrt(counts[known["place"]]))
+
+        def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                yield pd.DataFrame({"place": frame["place"], "class": _nearest(means(frame), centres) + OTHER + 1})
+
+        found = sums.mapInPandas(assign, "place int, class int").toPandas()
+        classes[found["place"]] = found["class"]
+    classes[counts < 3] = OTHER
+    classes[words == END_HASH] = END
+    return classes
+
+
 @dataclass
 class Model:
     """Everything a task needs to score: frequent words with counts and classes, class sizes and the network."""
@@ -242,17 +299,18 @@ class Model:
         state = np.zeros((len(sizes), UNITS), np.float32)
         seen = np.full(len(sizes), END)
         usual = np.log(self.shares)
-        active = len(sizes)
+        table, active = self.network.weights[0], len(sizes)
         for t in range(int(left[0]) if len(left) else 0):
             while left[active - 1] <= t:
                 active -= 1
-            state, _ = self.network.step(state[:active], seen[:active])
+            state, _ = self.network.step(state[:active], table[:, seen[:active]])
             seen = classes[begins[:active] + t]
-            out[order[:active]] += self.network.log_chances(state)[np.arange(active), seen] - usual[seen]
+            logits, _, total = self.network.chances(state)
+            out[order[:active]] += logits[np.arange(active), seen] - np.log(total) - usual[seen]
         return out / np.log(10)
 
 
-def _train(model: Model, rate: float):
+def _train(model: Model, rate: float, times: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trainer = Trainer(Network([w.copy() for w in model.network.weights]), rate)
         tokens = 0
@@ -260,7 +318,8 @@ def _train(model: Model, rate: float):
             raws = [r or b"" for r in frame["_raw"]]
             for a, b in chunks(np.array([len(r) for r in raws]), CHUNK_BYTES):
                 classes = model.look_up(_tokens(raws[a:b])[0])[0]
-                trainer.read(classes)
+                for _ in range(times):
+                    trainer.read(classes)
                 tokens += len(classes)
         if tokens:
             flat = np.concatenate([w.ravel() for w in trainer.network.weights]).astype(float) * tokens
@@ -268,26 +327,54 @@ def _train(model: Model, rate: float):
     return run
 
 
+def _learn(training: DataFrame, model: Model, total: int) -> None:
+    """Train the model's network on all documents of ``training``, each as often as any other.
+
+    Tasks train copies, which are averaged after the first part of the
+    documents and after each later part. Parts grow: while the weights are
+    still raw, copies that go on alone for long would drift apart. A copy reads
+    at least ``ALONE`` tokens, so a small corpus is one part that few tasks
+    read, several times over.
+    """
+    cuts = [0.0, *[c for c in (1 / 64, 1 / 16, 1 / 4) if c * total >= ALONE], 1.0]
+    times = int(np.clip(2 * ALONE // max(total, 1), 1, 30))
+    place = F.pmod(F.xxhash64("_key"), F.lit(1 << 32)) / float(1 << 32)
+    for low, high, rate in zip(cuts, cuts[1:], [0.01, 0.004, 0.002, 0.001]):
+        part = training.where((place >= low) & (place < high)).select("_raw")
+        averaged = (part.coalesce(max(1, int((high - low) * total / ALONE)))
+                    .mapInPandas(_train(model, rate, times), "place int, total double, tokens double")
+                    .groupBy("place").agg((F.sum("total") / F.sum("tokens")).alias("weight")).orderBy("place").toPandas())
+        if len(averaged):
+            ends = np.cumsum([w.size for w in model.network.weights])[:-1]
+            model.network = Network([new.reshape(w.shape).astype(np.float32) for new, w in
+                                     zip(np.split(averaged["weight"].to_numpy(), ends), model.network.weights)])
+
+
 def _score(model: Model):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """What the model alone tells of each document, and the hashes of its words that aren't frequent."""
         chunk = TaskContext.get().partitionId() << 32
         for frame in frames:
             raws = [r or b"" for r in frame["_raw"]]
+            parts, read = [], []
             for a, b in chunks(np.array([len(r) for r in raws]), CHUNK_BYTES):
                 tokens, sizes = _tokens(raws[a:b])
                 classes, counts = model.look_up(tokens)
+                read.append(classes.astype(np.uint8))
                 begins = np.cumsum(sizes) - sizes
                 rare = tokens[counts < 0].astype("<u8").tobytes()
                 ends = 8 * np.cumsum(np.add.reduceat((counts < 0).astype(np.int64), begins))
                 part = frame.iloc[a:b]
-                yield pd.DataFrame({
+                parts.append(pd.DataFrame({
                     "chunk": chunk, "doc_id": part["doc_id"].to_numpy(), "held_out": part["held_out"].to_numpy(),
                     "n_tokens": sizes, "known": np.add.reduceat((counts > 0).astype(np.int64), begins),
                     "logs": np.add.reduceat(np.where(counts > 0, np.log10(np.maximum(counts, 0) + 1), 0), begins),
-                    "gain": model.gains(classes, sizes),
-                    "rare": [rare[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]})
+                    "rare": [rare[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]}))
                 chunk += 1
+            if parts:  # The network reads all of the frame's texts side by side, as few texts a step take as long as many.
+                gains = model.gains(np.concatenate(read), np.concatenate([p["n_tokens"] for p in parts]))
+                for part, own in zip(parts, np.split(gains, np.cumsum([len(p) for p in parts])[:-1])):
+                    yield part.assign(gain=own)
     return run
 
 
@@ -353,29 +440,16 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     often = often.iloc[np.argsort(often["word"].to_numpy(np.int64).view(np.uint64))]
     words, counts = often["word"].to_numpy(np.int64).view(np.uint64), often["count"].to_numpy(np.int64)
 
-    short = training.where(F.coalesce(F.length("_raw"), F.lit(0)) <= SAMPLE_CHARS)
-    share = min(1.0, SAMPLE_DOCS / max(short.count(), 1))
-    sample = [bytes(r[0] or b"") for r in short.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < round(share * 1_000_000))
-              .select("_raw").collect()] or [b""]
-    named, classed = _word_classes(sample)
-    at = np.minimum(np.searchsorted(named, words), len(named) - 1)
-    classes = np.where(named[at] == words, classed[at], OTHER) if len(words) else np.array([], int)
-    if not len(words):
+    if len(words):
+        classes = word_classes(training, words, counts, total)
+    else:
         words, counts, classes = np.array([END_HASH]), np.array([0]), np.array([END])
     mass = np.bincount(classes, counts + 1, CLASSES)
     mass[OTHER] += whole - mass.sum()
     # A class that no training word fell into keeps a negligible share.
-    model = Model(words, counts, classes, np.maximum(mass / whole, 1e-12), Network.new())
-    trainer = Trainer(model.network, 0.01)
-    seen = model.look_up(_tokens(sample)[0])[0]
-    for _ in range(3):
-        trainer.read(seen)
-    averaged = (training.select("_raw").mapInPandas(_train(model, 0.001), "place int, total double, tokens double")
-                .groupBy("place").agg((F.sum("total") / F.sum("tokens")).alias("weight")).orderBy("place").toPandas())
-    if len(averaged):
-        cuts = np.cumsum([w.size for w in model.network.weights])[:-1]
-        model.network = Network([part.reshape(w.shape).astype(np.float32) for part, w in
-                                 zip(np.split(averaged["weight"].to_numpy(), cuts), model.network.weights)])
+    shares = np.maximum(mass / whole, 1e-12)
+    model = Model(words, counts, classes, shares, Network.new(shares))
+    _learn(training, model, total)
 
     columns = "doc_id string, held_out boolean, n_tokens long, known long, logs double, gain double"
     scored = stored(rows.mapInPandas(_score(model), f"chunk long, {columns}, rare binary"), "token-scores")

@@ -3,6 +3,7 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,31 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.2 * sum(r.n_tokens for r in unseen)
 
 
+def test_language_model_learns_from_texts_of_any_length(spark):
+    draw = random.Random(7)
+    tongues = [[f"{c}{i:02}" for i in range(40)] for c in "xyz"]
+    rows = [(i, " ".join(draw.choice(tongues[i % 3]) for _ in range(26_000 if i < 9 else 50))) for i in range(30)]
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 9).collect()
+    unseen = [r for r in found if r.held_out]
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 0.2 * sum(r.n_tokens for r in unseen)
+
+
+def test_words_are_classed_by_all_documents(spark):
+    draw = random.Random(8)
+    tongues = [[f"{c}{i}" for i in range(20)] for c in "xyz"]
+    # The last tongue is only spoken in one of a hundred documents.
+    rows = [(" ".join(draw.choice(tongues[2 if i % 100 == 0 else i % 2]) for _ in range(20)),) for i in range(6_000)]
+    training = spark.createDataFrame(rows, "text string").select(F.col("text").cast("binary").alias("_raw"))
+    counts = Counter(w for t, in rows for w in t.split())
+    hashes = dict(zip(counts, language_model._tokens([w.encode() for w in counts])[0][::2]))
+    words = sorted(counts, key=hashes.get)
+    classes = dict(zip(words, language_model.word_classes(
+        training, np.array([hashes[w] for w in words]), np.array([counts[w] for w in words]), sum(counts.values()))))
+    spoken = [{classes[w] for w in tongue} for tongue in tongues]
+    assert all(language_model.OTHER not in s for s in spoken)
+    assert not (spoken[0] & spoken[1] or spoken[0] & spoken[2] or spoken[1] & spoken[2])
+
+
 def test_quality_rules(spark):
     draw = random.Random(8)
     plain = "the river runs past old stone houses and a small garden where people drink coffee in summer".split()
